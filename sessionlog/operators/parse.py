@@ -20,12 +20,15 @@ PARSED_COLUMNS = [
 ]
 
 
-def parse_lines(lines: DataFrame, drop_zero_field: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, drop_zero_field: bool = True, keep: tuple[str, ...] = (), shape: bool = False
+) -> DataFrame:
     """Parse ``file_no, line_no, log`` lines.
 
     Output columns are :data:`PARSED_COLUMNS` followed by ``keep`` (for example
-    ``log``). Lines of the discarded field ``$0`` are dropped unless
-    ``drop_zero_field`` is false. ``search_query`` already merges header text
+    ``log``) and, with ``shape``, ``starts_dollar`` (the line starts with '$').
+    Lines of the discarded field ``$0`` are dropped unless ``drop_zero_field``
+    is false. ``search_query`` already merges header text
     and card field text: '' on a search or field line without text, NULL on
     all other lines.
     """
@@ -50,4 +53,5 @@ def parse_lines(lines: DataFrame, drop_zero_field: bool = True, keep: tuple[str,
         C.search_type("event_type").alias("search_type"),
         C.search_query("log", "event_type").alias("search_query"),
         *keep,
+        *([F.col("log").startswith("$").alias("starts_dollar")] if shape else []),
     )

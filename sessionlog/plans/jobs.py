@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlog.functions import columns as C
+from sessionlog.operators import analytics as A
 from sessionlog.operators import facts as FB
+from sessionlog.operators import models as M
 from sessionlog.operators import quality as Q
 from sessionlog.operators import reports as R
+from sessionlog.operators import searches as S
+from sessionlog.operators import sketches as K
+from sessionlog.operators.graph import document_components
+from sessionlog.operators.parse import PARSED_COLUMNS
 from sessionlog.plans.pipeline import LogPipeline
 from sessionlog.plans.storage import write_table
 from sessionlog.sources.log_lines import dedup_lines, read_log_lines
@@ -36,7 +43,7 @@ def dedup_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct line parsed into typed columns (``$0`` lines dropped)."""
-    return log_pipeline(spark, tables_dir).parsed
+    return log_pipeline(spark, tables_dir).parsed.select(*PARSED_COLUMNS)
 
 
 def gated_open_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +177,184 @@ def card_search_hits_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_document_counts_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sessionlog.functions.columns import stamp_time
-
-    dated = _basic(spark, tables_dir).select("document_id", F.to_date(stamp_time("date")).alias("opening_date"))
+    dated = _basic(spark, tables_dir).select("document_id", F.to_date(C.stamp_time("date")).alias("opening_date"))
     return dated.groupBy("document_id", "opening_date").agg(F.count(F.lit(1)).alias("openings_count"))
+
+
+# Sessions and searches -------------------------------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup_lines(read_log_lines(spark, tables_dir), with_arrival=False)
+
+
+def session_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One activity summary per session, from every distinct line."""
+    from sessionlog.operators.parse import parse_lines
+
+    parsed_all = parse_lines(_lines(spark, tables_dir), drop_zero_field=False, keep=("log",)).withColumn(
+        "zero_field", C.is_zero_field("log")
+    )
+    return A.session_summaries(parsed_all)
+
+
+def search_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_pipeline(spark, tables_dir).outcomes.select(
+        "file_no", "line_no", "search_type", "opening_date", "shown", "opens"
+    )
+
+
+def zero_result_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.zero_result_searches(log_pipeline(spark, tables_dir).outcomes)
+
+
+def abandoned_search_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.abandoned_search_rate(log_pipeline(spark, tables_dir).outcomes)
+
+
+def time_to_first_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.time_to_first_open(log_pipeline(spark, tables_dir).outcomes)
+
+
+def opens_without_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.opens_without_search(log_pipeline(spark, tables_dir).spans)
+
+
+def open_result_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pipe = log_pipeline(spark, tables_dir)
+    return S.open_result_positions(pipe.spans, pipe.line_ranges)
+
+
+def query_refinements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pipe = log_pipeline(spark, tables_dir)
+    return S.query_refinements(pipe.parsed, pipe.line_ranges)
+
+
+def query_search_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.query_search_counts(log_pipeline(spark, tables_dir).parsed)
+
+
+def daily_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.daily_search_volume(log_pipeline(spark, tables_dir).parsed)
+
+
+def hourly_open_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.hourly_open_counts(log_pipeline(spark, tables_dir).parsed)
+
+
+def repeat_opens_in_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.repeat_opens_in_session(log_pipeline(spark, tables_dir).parsed)
+
+
+def result_cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spans = log_pipeline(spark, tables_dir).spans
+    results = spans.where(
+        F.col("search_line_no").isNotNull() & (F.col("line_no") != F.col("search_line_no")) & S.is_result_line()
+    ).select("file_no", "line_no", C.nonempty_ids().alias("ids"))
+    return A.result_cooccurrence_pairs(results, min_lines=5)
+
+
+# Documents -------------------------------------------------------------------
+
+def query_document_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.query_document_opens(log_pipeline(spark, tables_dir).clean_by_session)
+
+
+def document_open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.document_open_rate(log_pipeline(spark, tables_dir).clean_by_session)
+
+
+def distinct_documents_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.distinct_documents_per_day(log_pipeline(spark, tables_dir).clean_by_session)
+
+
+def document_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.document_first_seen(log_pipeline(spark, tables_dir).facts_by_session)
+
+
+def document_coopen_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = log_pipeline(spark, tables_dir).parsed
+    edges = parsed.where(F.col("event_type") == "DOC_OPEN").select(
+        F.col("file_no").alias("session"), F.explode(C.nonempty_ids()).alias("document_id")
+    )
+    return document_components(edges)
+
+
+# Validation ------------------------------------------------------------------
+
+def invalid_timestamp_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.invalid_timestamp_lines(_lines(spark, tables_dir))
+
+
+def unparsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.unparsed_lines(_lines(spark, tables_dir))
+
+
+def card_field_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.card_field_usage(_lines(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deduped = dedup_log_lines(spark, tables_dir)
+    return A.late_arrivals(deduped, log_pipeline(spark, tables_dir).parsed)
+
+
+# Estimates -------------------------------------------------------------------
+
+def approx_distinct_documents_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = log_pipeline(spark, tables_dir).clean_by_session
+    return K.approx_distinct_per_group(clean, "opening_date", "document_id", "documents")
+
+
+def approx_distinct_queries_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = log_pipeline(spark, tables_dir).parsed
+    searched = parsed.where(S.is_search() & ~C.is_blank("search_query"))
+    return K.approx_distinct_per_group(searched, "opening_date", "search_query", "queries")
+
+
+def approx_top_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    opens = log_pipeline(spark, tables_dir).clean_by_session.where(F.col("is_doc_open"))
+    hitters = K.heavy_hitters(opens, "document_id", support=0.01, error=0.005)
+    return hitters.withColumnRenamed("approx_count", "approx_opens")
+
+
+def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lengths = _lines(spark, tables_dir).groupBy("file_no").agg(F.count(F.lit(1)).alias("lines"))
+    return K.approx_quantiles(lengths, "lines", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+# Models ----------------------------------------------------------------------
+
+def open_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every impression scored by a model fitted on the sessions outside the holdout."""
+    imps = write_table(M.impressions(log_pipeline(spark, tables_dir).spans), "impressions")
+    scored, _ = M.open_likelihood(imps)
+    return scored
+
+
+def click_model_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    imps = write_table(M.impressions(log_pipeline(spark, tables_dir).spans), "impressions")
+    return M.position_based_relevance(imps)
+
+
+def query_intent_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = log_pipeline(spark, tables_dir).parsed
+    return M.query_intents(parsed.where(S.is_search()))
+
+
+def robot_session_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    summaries = session_summaries(spark, tables_dir)
+    parsed = log_pipeline(spark, tables_dir).parsed
+    queries = (
+        parsed.where(S.is_search())
+        .groupBy("file_no")
+        .agg(F.count_distinct("search_query").alias("distinct_queries"))
+    )
+    sessions = summaries.join(queries, on="file_no", how="left").select(
+        "file_no", "lines",
+        (F.col("quick_searches") + F.col("card_searches")).alias("searches"),
+        F.coalesce("distinct_queries", F.lit(0)).alias("distinct_queries"),
+        F.coalesce(F.timestamp_diff("SECOND", "first_time", "last_time"), F.lit(0)).cast("long").alias(
+            "active_seconds"
+        ),
+    )
+    return M.robot_scores(write_table(sessions, "session_activity"))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 
 from sessionlog.operators import facts as FB
 from sessionlog.operators import quality as Q
+from sessionlog.operators import searches as S
 from sessionlog.operators.fill import key_ranges
-from sessionlog.operators.parse import parse_lines
+from sessionlog.operators.parse import PARSED_COLUMNS, parse_lines
 from sessionlog.plans.storage import write_table
 
 
@@ -27,13 +28,33 @@ class LogPipeline:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Parsed lines (``$0`` lines dropped), written once."""
-        return write_table(parse_lines(self.lines), "parsed_lines")
+        """Parsed lines (``$0`` lines dropped) plus ``starts_dollar``, written once."""
+        return write_table(parse_lines(self.lines, shape=True), "parsed_lines")
+
+    @cached_property
+    def parsed_lines(self) -> DataFrame:
+        """Parsed lines with exactly the parsed columns."""
+        return self.parsed.select(*PARSED_COLUMNS)
 
     @cached_property
     def _ranges(self) -> list[tuple[int, int]] | None:
         return key_ranges(self.parsed, ["file_no", "line_no"])
 
+    @property
+    def line_ranges(self) -> list[tuple[int, int]] | None:
+        """Range of ``line_no`` over all lines, for fills within a session."""
+        return self._ranges[1:] if self._ranges else None
+
+    @cached_property
+    def spans(self) -> DataFrame:
+        """Parsed lines with the search that owns them, written once."""
+        return write_table(S.assign_spans(self.parsed, self.line_ranges), "search_spans")
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """One row per search with shown documents, opens and first open time."""
+        return S.search_outcomes(self.spans)
+
     @cached_property
     def facts_by_date(self) -> DataFrame:
         """Date-scope facts, written partitioned by opening_date."""
@@ -47,8 +68,7 @@ class LogPipeline:
     @cached_property
     def facts_by_session(self) -> DataFrame:
         """Session-scope facts, written partitioned by opening_date."""
-        ranges = self._ranges[1:] if self._ranges else None
-        return write_table(FB.facts_by_session(self.parsed, ranges), "facts_by_session", ["opening_date"])
+        return write_table(FB.facts_by_session(self.parsed, self.line_ranges), "facts_by_session", ["opening_date"])
 
     @cached_property
     def clean_by_date(self) -> DataFrame:
