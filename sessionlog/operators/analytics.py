@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sessionlog.functions import columns as C
 from sessionlog.operators.searches import is_search
 
-_ONE = F.lit(1)
 
 
 def session_summaries(parsed_all: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def session_summaries(parsed_all: DataFrame) -> DataFrame:
     kept = ~F.col("zero_field")
     et = F.col("event_type")
     return parsed_all.groupBy("file_no").agg(
-        F.count(_ONE).alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.count(F.when(kept & (et == "QS"), 1)).alias("quick_searches"),
         F.count(F.when(kept & (et == "CARD_SEARCH_START"), 1)).alias("card_searches"),
         F.count(F.when(kept & (et == "DOC_OPEN"), 1)).alias("opens"),
@@ -38,7 +37,7 @@ def session_summaries(parsed_all: DataFrame) -> DataFrame:
 
 def zero_result_searches(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("opening_date", "search_type").agg(
-        F.count(_ONE).alias("searches"),
+        F.count(F.lit(1)).alias("searches"),
         F.count(F.when(F.col("shown") == 0, 1)).alias("zero_result"),
     )
 
@@ -47,7 +46,7 @@ def abandoned_search_rate(outcomes: DataFrame) -> DataFrame:
     return (
         outcomes.where(F.col("shown") > 0)
         .groupBy("opening_date", "search_type")
-        .agg(F.count(_ONE).alias("with_results"), F.count(F.when(F.col("opens") == 0, 1)).alias("abandoned"))
+        .agg(F.count(F.lit(1)).alias("with_results"), F.count(F.when(F.col("opens") == 0, 1)).alias("abandoned"))
         .withColumn("abandon_rate", F.col("abandoned").cast("double") / F.col("with_results"))
     )
 
@@ -68,26 +67,26 @@ def _searched(parsed: DataFrame) -> DataFrame:
 def query_search_counts(parsed: DataFrame) -> DataFrame:
     searched = _searched(parsed).where(~C.is_blank("search_query"))
     return searched.groupBy("search_type", "search_query").agg(
-        F.count(_ONE).alias("searches"), F.count_distinct("file_no").alias("sessions")
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("file_no").alias("sessions")
     )
 
 
 def daily_search_volume(parsed: DataFrame) -> DataFrame:
     return _searched(parsed).groupBy("opening_date", "search_type").agg(
-        F.count(_ONE).alias("searches"), F.count_distinct("file_no").alias("sessions")
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("file_no").alias("sessions")
     )
 
 
 def hourly_open_counts(parsed: DataFrame) -> DataFrame:
     opens = parsed.where((F.col("event_type") == "DOC_OPEN") & F.col("event_time").isNotNull())
-    return opens.groupBy("opening_date", F.hour("event_time").alias("hour")).agg(F.count(_ONE).alias("opens"))
+    return opens.groupBy("opening_date", F.hour("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("opens"))
 
 
 def query_document_opens(clean: DataFrame) -> DataFrame:
     return (
         clean.where(F.col("is_doc_open"))
         .groupBy("search_type", "search_query", "document_id")
-        .agg(F.count(_ONE).alias("opens"))
+        .agg(F.count(F.lit(1)).alias("opens"))
     )
 
 
@@ -116,7 +115,7 @@ def document_first_seen(facts: DataFrame) -> DataFrame:
     per_day = (
         facts.where(F.col("opening_date").isNotNull())
         .groupBy("document_id", "opening_date")
-        .agg(F.count(_ONE).alias("_rows"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
     return per_day.groupBy("document_id").agg(
         F.min("opening_date").alias("first_date"),
@@ -131,7 +130,7 @@ def repeat_opens_in_session(parsed: DataFrame) -> DataFrame:
     )
     return (
         opens.groupBy("file_no", "document_id")
-        .agg(F.count(_ONE).alias("opens"))
+        .agg(F.count(F.lit(1)).alias("opens"))
         .where(F.col("opens") >= 2)
     )
 
@@ -161,7 +160,7 @@ def card_field_usage(lines: DataFrame) -> DataFrame:
     )
     return (
         fields.groupBy("_n")
-        .agg(F.count(_ONE).alias("lines"), F.count(F.when(F.col("_blank"), 1)).alias("blank_lines"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("_blank"), 1)).alias("blank_lines"))
         .select(F.col("_n").try_cast("long").alias("field_no"), "lines", "blank_lines")
     )
 
@@ -193,7 +192,7 @@ def result_cooccurrence_pairs(result_lines: DataFrame, min_lines: int = 5) -> Da
     frequent = (
         sets.select(F.explode("ids").alias("doc"))
         .groupBy("doc")
-        .agg(F.count(_ONE).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= min_lines)
         .select("doc")
     )
@@ -217,4 +216,4 @@ def result_cooccurrence_pairs(result_lines: DataFrame, min_lines: int = 5) -> Da
             )
         ).alias("p")
     ).select("p.doc_a", "p.doc_b")
-    return pairs.groupBy("doc_a", "doc_b").agg(F.count(_ONE).alias("lines")).where(F.col("lines") >= min_lines)
+    return pairs.groupBy("doc_a", "doc_b").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= min_lines)
