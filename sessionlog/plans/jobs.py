@@ -8,6 +8,9 @@ under ``spark.checkpoint.dir`` and return a DataFrame reading it back.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +26,14 @@ from sessionlog.operators.graph import document_components
 from sessionlog.operators.parse import PARSED_COLUMNS
 from sessionlog.plans.pipeline import LogPipeline
 from sessionlog.plans.storage import write_table
+from sessionlog.sources import session_files as SF
 from sessionlog.sources.log_lines import dedup_lines, read_log_lines
 
 # Threshold of the frequency filters on query texts and document ids.
 SUPPORT_MIN_COUNT = 3
 
+log = logging.getLogger(__name__)
+
 
 def log_pipeline(spark: SparkSession, tables_dir: str) -> LogPipeline:
     """Pipeline over the deduplicated line feed of ``tables_dir``."""
@@ -358,3 +364,68 @@ def robot_session_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
         ),
     )
     return M.robot_scores(write_table(sessions, "session_activity"))
+
+
+# Raw session files -------------------------------------------------------------
+
+@dataclass
+class FileIngest:
+    """Result of one ingest run over a folder of session files."""
+
+    lines: DataFrame
+    quarantined: DataFrame
+    inventory: DataFrame
+    line_count: int
+
+
+def ingest_files(files: DataFrame) -> FileIngest:
+    """Decode and split session files, write the lines table and report its size.
+
+    The classified listing is written once (it holds the decoded text), then
+    the lines table is written from it; the line count and the quarantined
+    files are logged, as the original job printed its total.
+    """
+    classified = write_table(SF.classify_files(files), "session_files_classified")
+    lines = write_table(SF.file_lines(classified), "file_lines")
+    quarantined = SF.quarantined_files(classified)
+    line_count = lines.count()
+    rejected = quarantined.select("file_name").collect() if log.isEnabledFor(logging.INFO) else []
+    log.info("ingested %d lines; quarantined files: %s", line_count, [r.file_name for r in rejected])
+    return FileIngest(lines, quarantined, SF.file_inventory(classified), line_count)
+
+
+def ingest_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of all accepted session files, written as a table."""
+    return ingest_files(SF.read_session_files(spark, tables_dir)).lines
+
+
+def quarantined_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SF.quarantined_files(SF.classify_files(SF.read_session_files(spark, tables_dir)))
+
+
+def ingested_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = SF.read_session_files(spark, tables_dir)
+    lines = SF.file_lines(SF.classify_files(files))
+    return lines.agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def session_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SF.file_inventory(SF.classify_files(SF.read_session_files(spark, tables_dir)))
+
+
+def file_reports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both reports of the original job from raw session files, over one fact build.
+
+    Returns (card-search hit count, 50 busiest document-day groups).
+    """
+    ingest = ingest_files(SF.read_session_files(spark, tables_dir))
+    clean = LogPipeline(ingest.lines).clean_by_date
+    return R.count_search_hits(clean), R.top_documents(R.daily_document_counts(clean))
+
+
+def card_search_hits_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_reports(spark, tables_dir)[0]
+
+
+def top_daily_documents_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_reports(spark, tables_dir)[1]
