@@ -429,3 +429,23 @@ def card_search_hits_from_files(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_daily_documents_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_reports(spark, tables_dir)[1]
+
+
+# Incremental loads -----------------------------------------------------------
+
+def incremental_facts_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session-scope facts loaded day by day from arrival batches."""
+    from sessionlog.streaming.incremental import incremental_facts_by_session as load
+
+    return load(spark, tables_dir)
+
+
+def merge_daily_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the session-scope daily counts of the line feed into ``doc_day_counts``."""
+    from sessionlog.plans.storage import new_table_path
+    from sessionlog.streaming.incremental import merge_counts
+
+    existing = spark.read.parquet(f"{tables_dir.rstrip('/')}/doc_day_counts.parquet")
+    new_counts = daily_document_counts_by_session(spark, tables_dir)
+    root = new_table_path(spark, "merged_counts")
+    return merge_counts(spark, existing, new_counts, root, load_id=f"{tables_dir.rstrip('/')}/search_log_lines")

@@ -21,15 +21,25 @@ from sessionlog.plans.storage import write_table
 
 
 class LogPipeline:
-    """Lazily built, written stages over one lines table."""
+    """Lazily built stages over one lines table.
 
-    def __init__(self, lines: DataFrame):
+    With ``materialize`` (the default) parsed lines and fact tables are
+    written once and read back. Small repeated rebuilds (the sessions of one
+    arrival batch) pass ``materialize=False`` so the rebuild stays one Spark
+    job plus one small aggregate measuring the key ranges on the raw lines.
+    """
+
+    def __init__(self, lines: DataFrame, materialize: bool = True):
         self.lines = lines
+        self.materialize = materialize
+
+    def _write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        return write_table(df, name, partition_by) if self.materialize else df
 
     @cached_property
     def parsed(self) -> DataFrame:
         """Parsed lines (``$0`` lines dropped) plus ``starts_dollar``, written once."""
-        return write_table(parse_lines(self.lines, shape=True), "parsed_lines")
+        return self._write(parse_lines(self.lines, shape=True), "parsed_lines")
 
     @cached_property
     def parsed_lines(self) -> DataFrame:
@@ -38,7 +48,8 @@ class LogPipeline:
 
     @cached_property
     def _ranges(self) -> list[tuple[int, int]] | None:
-        return key_ranges(self.parsed, ["file_no", "line_no"])
+        source = self.parsed if self.materialize else self.lines
+        return key_ranges(source, ["file_no", "line_no"])
 
     @property
     def line_ranges(self) -> list[tuple[int, int]] | None:
@@ -48,7 +59,7 @@ class LogPipeline:
     @cached_property
     def spans(self) -> DataFrame:
         """Parsed lines with the search that owns them, written once."""
-        return write_table(S.assign_spans(self.parsed, self.line_ranges), "search_spans")
+        return self._write(S.assign_spans(self.parsed, self.line_ranges), "search_spans")
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -58,17 +69,17 @@ class LogPipeline:
     @cached_property
     def facts_by_date(self) -> DataFrame:
         """Date-scope facts, written partitioned by opening_date."""
-        return write_table(FB.facts_by_date(self.parsed, self._ranges), "facts_by_date", ["opening_date"])
+        return self._write(FB.facts_by_date(self.parsed, self._ranges), "facts_by_date", ["opening_date"])
 
     @cached_property
     def facts_global(self) -> DataFrame:
         """Global-scope facts, written partitioned by opening_date."""
-        return write_table(FB.facts_global(self.parsed, self._ranges), "facts_global", ["opening_date"])
+        return self._write(FB.facts_global(self.parsed, self._ranges), "facts_global", ["opening_date"])
 
     @cached_property
     def facts_by_session(self) -> DataFrame:
         """Session-scope facts, written partitioned by opening_date."""
-        return write_table(FB.facts_by_session(self.parsed, self.line_ranges), "facts_by_session", ["opening_date"])
+        return self._write(FB.facts_by_session(self.parsed, self.line_ranges), "facts_by_session", ["opening_date"])
 
     @cached_property
     def clean_by_date(self) -> DataFrame:
@@ -81,4 +92,4 @@ class LogPipeline:
     @cached_property
     def clean_by_session(self) -> DataFrame:
         """Session-scope facts of active sessions, written."""
-        return write_table(Q.remove_inactive_sessions(self.facts_by_session, self.parsed), "clean_facts_by_session")
+        return self._write(Q.remove_inactive_sessions(self.facts_by_session, self.parsed), "clean_facts_by_session")
