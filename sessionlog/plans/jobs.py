@@ -37,7 +37,8 @@ log = logging.getLogger(__name__)
 
 def log_pipeline(spark: SparkSession, tables_dir: str) -> LogPipeline:
     """Pipeline over the deduplicated line feed of ``tables_dir``."""
-    return LogPipeline(dedup_lines(read_log_lines(spark, tables_dir), with_arrival=False))
+    feed = read_log_lines(spark, tables_dir)
+    return LogPipeline(dedup_lines(feed, with_arrival=False), stats_source=feed)
 
 
 # Lines ---------------------------------------------------------------------

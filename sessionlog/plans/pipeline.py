@@ -23,15 +23,22 @@ from sessionlog.plans.storage import write_table
 class LogPipeline:
     """Lazily built stages over one lines table.
 
-    With ``materialize`` (the default) parsed lines and fact tables are
-    written once and read back. Small repeated rebuilds (the sessions of one
-    arrival batch) pass ``materialize=False`` so the rebuild stays one Spark
-    job plus one small aggregate measuring the key ranges on the raw lines.
+    With ``materialize`` (the default) parsed lines (narrow: no raw text),
+    fact tables and search spans are written once and read back, so the
+    deduplicating shuffle of the raw text runs once however many jobs read the
+    parsed lines. Small repeated rebuilds (the sessions of one arrival batch)
+    pass ``materialize=False`` so a rebuild stays one job.
+
+    Key ranges for the forward fill are measured on ``stats_source`` when
+    given - for example the raw feed before deduplication, whose key ranges
+    contain those of the lines and whose row count bounds theirs - so the
+    measurement reads two columns instead of shuffling the lines.
     """
 
-    def __init__(self, lines: DataFrame, materialize: bool = True):
+    def __init__(self, lines: DataFrame, materialize: bool = True, stats_source: DataFrame | None = None):
         self.lines = lines
         self.materialize = materialize
+        self.stats_source = stats_source
 
     def _write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         return write_table(df, name, partition_by) if self.materialize else df
@@ -48,7 +55,7 @@ class LogPipeline:
 
     @cached_property
     def _ranges(self) -> list[tuple[int, int]] | None:
-        source = self.parsed if self.materialize else self.lines
+        source = self.stats_source if self.stats_source is not None else self.lines
         return key_ranges(source, ["file_no", "line_no"])
 
     @property
