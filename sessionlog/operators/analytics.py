@@ -217,3 +217,26 @@ def result_cooccurrence_pairs(result_lines: DataFrame, min_lines: int = 5) -> Da
         ).alias("p")
     ).select("p.doc_a", "p.doc_b")
     return pairs.groupBy("doc_a", "doc_b").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= min_lines)
+
+
+def session_search_funnel(summaries: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per day (of the session's first event time; NULL when it has none):
+    sessions, sessions that searched, searched twice or more, saw at least one
+    document in a search result and opened at least one document.
+
+    Two one-row-per-session tables joined on the session, then one aggregate.
+    """
+    shown = outcomes.groupBy("file_no").agg(F.max(F.col("shown") > 0).alias("_saw_results"))
+    per_session = summaries.join(shown, on="file_no", how="left").select(
+        F.to_date("first_time").alias("day"),
+        (F.col("quick_searches") + F.col("card_searches")).alias("_searches"),
+        F.coalesce("_saw_results", F.lit(False)).alias("_saw_results"),
+        (F.col("opens") > 0).alias("_opened"),
+    )
+    return per_session.groupBy("day").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("_searches") > 0, 1)).alias("searching_sessions"),
+        F.count(F.when(F.col("_searches") > 1, 1)).alias("repeat_search_sessions"),
+        F.count(F.when(F.col("_saw_results"), 1)).alias("result_sessions"),
+        F.count(F.when(F.col("_opened"), 1)).alias("opening_sessions"),
+    )

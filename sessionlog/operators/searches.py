@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlog.functions import columns as C
-from sessionlog.operators.fill import forward_fill
+from sessionlog.operators.fill import KeyRanges, forward_fill
 
 SEARCH_EVENTS = ("QS", "CARD_SEARCH_START")
 
@@ -112,7 +112,8 @@ def query_refinements(parsed: DataFrame, ranges: list[tuple[int, int]] | None =
         F.when(F.col("_provider") == 1, F.col("search_query")).alias("from_query"),
     )
     if ranges is not None:
-        ranges = [(lo * 2, hi * 2 + 1) for lo, hi in ranges]
+        rows = getattr(ranges, "rows", None)
+        ranges = KeyRanges([(lo * 2, hi * 2 + 1) for lo, hi in ranges], None if rows is None else rows * 2)
     filled = forward_fill(doubled, ["from_query"], ["_pos"], scope=["file_no"], ranges=ranges)
     pairs = filled.where(
         (F.col("_provider") == 0)

@@ -383,15 +383,15 @@ def ingest_files(files: DataFrame) -> FileIngest:
     """Decode and split session files, write the lines table and report its size.
 
     The classified listing is written once (it holds the decoded text), then
-    the lines table is written from it; the line count and the quarantined
-    files are logged, as the original job printed its total.
+    the lines table is written from it; the line count and the number of
+    quarantined files are logged, as the original job printed its total. The
+    quarantined files themselves are a DataFrame, never collected.
     """
     classified = write_table(SF.classify_files(files), "session_files_classified")
     lines = write_table(SF.file_lines(classified), "file_lines")
     quarantined = SF.quarantined_files(classified)
     line_count = lines.count()
-    rejected = quarantined.select("file_name").collect() if log.isEnabledFor(logging.INFO) else []
-    log.info("ingested %d lines; quarantined files: %s", line_count, [r.file_name for r in rejected])
+    log.info("ingested %d lines; %d files quarantined", line_count, quarantined.count())
     return FileIngest(lines, quarantined, SF.file_inventory(classified), line_count)
 
 
@@ -450,3 +450,11 @@ def merge_daily_document_counts(spark: SparkSession, tables_dir: str) -> DataFra
     new_counts = daily_document_counts_by_session(spark, tables_dir)
     root = new_table_path(spark, "merged_counts")
     return merge_counts(spark, existing, new_counts, root, load_id=f"{tables_dir.rstrip('/')}/search_log_lines")
+
+
+# Added reports -----------------------------------------------------------------
+
+def session_search_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of a session's first event, how far sessions got in the search funnel."""
+    pipe = log_pipeline(spark, tables_dir)
+    return A.session_search_funnel(session_summaries(spark, tables_dir), pipe.outcomes)

@@ -359,6 +359,17 @@ SELECT p.file_no, p.line_no, p.event_time, d.first_received_at,
 FROM parsed p JOIN d USING (file_no, line_no)
 WHERE p.event_time IS NOT NULL AND epoch_us(d.first_received_at) - epoch_us(p.event_time) > 86400000000"""
 
+SESSION_SEARCH_FUNNEL_SQL = "WITH " + _PARSED + _OUTCOMES + """, summaries AS (""" + SESSION_SUMMARIES_SQL.replace(
+    "WITH lines AS", "WITH lines2 AS").replace("FROM lines\n", "FROM lines2\n") + """), shown AS (
+    SELECT file_no, bool_or(shown > 0) AS saw FROM outcomes GROUP BY file_no
+)
+SELECT CAST(s.first_time AS DATE) AS day, count(*) AS sessions,
+    count(*) FILTER (WHERE quick_searches + card_searches > 0) AS searching_sessions,
+    count(*) FILTER (WHERE quick_searches + card_searches > 1) AS repeat_search_sessions,
+    count(*) FILTER (WHERE coalesce(saw, false)) AS result_sessions,
+    count(*) FILTER (WHERE opens > 0) AS opening_sessions
+FROM summaries s LEFT JOIN shown USING (file_no) GROUP BY ALL"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "parse_log_lines": PARSE_LOG_LINES_SQL,
@@ -413,4 +424,5 @@ REFERENCE_SQL = {
     "unparsed_lines": UNPARSED_LINES_SQL,
     "card_field_usage": CARD_FIELD_USAGE_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
+    "session_search_funnel": SESSION_SEARCH_FUNNEL_SQL,
 }
