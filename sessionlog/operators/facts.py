@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlog.functions import columns as C
-from sessionlog.operators.fill import forward_fill, key_ranges
+from sessionlog.operators.fill import DEFAULT_FAN_BITS, forward_fill, key_ranges
 
 FACT_COLUMNS = ["document_id", "search_type", "is_doc_open", "search_query", "opening_date"]
 LINE_FACT_COLUMNS = ["file_no", "line_no", "pos", *FACT_COLUMNS]
@@ -51,7 +51,9 @@ def clean_blanks(df: DataFrame) -> DataFrame:
     ).where(F.col("document_id").isNotNull())
 
 
-def facts_by_session(parsed: DataFrame, ranges: list[tuple[int, int]] | None = None) -> DataFrame:
+def facts_by_session(
+    parsed: DataFrame, ranges: list[tuple[int, int]] | None = None, fan_bits: int = DEFAULT_FAN_BITS
+) -> DataFrame:
     """Session-scope facts: context and date carried within one file only.
 
     ``parsed`` has :data:`~sessionlog.operators.parse.PARSED_COLUMNS` with one
@@ -62,11 +64,13 @@ def facts_by_session(parsed: DataFrame, ranges: list[tuple[int, int]] | None = N
     if ranges is None:
         ranges = key_ranges(lines, ["line_no"])
     filled = forward_fill(lines, ["search_type", "search_query", "opening_date"], ["line_no"], scope=["file_no"],
-                          ranges=ranges)
+                          fan_bits=fan_bits, ranges=ranges)
     return clean_blanks(explode_documents(filled)).select(*LINE_FACT_COLUMNS)
 
 
-def facts_global(parsed: DataFrame, ranges: list[tuple[int, int]] | None = None) -> DataFrame:
+def facts_global(
+    parsed: DataFrame, ranges: list[tuple[int, int]] | None = None, fan_bits: int = DEFAULT_FAN_BITS
+) -> DataFrame:
     """Global-scope facts: context carried over all lines in (file_no, line_no) order.
 
     ``opening_date`` becomes the date of the latest dated open at or before
@@ -79,7 +83,7 @@ def facts_global(parsed: DataFrame, ranges: list[tuple[int, int]] | None = None)
     if ranges is None:
         ranges = key_ranges(lines, ["file_no", "line_no"])
     filled = forward_fill(lines, ["search_type", "search_query", "opening_date"], ["file_no", "line_no"],
-                          ranges=ranges)
+                          fan_bits=fan_bits, ranges=ranges)
     return clean_blanks(explode_documents(filled)).select(*LINE_FACT_COLUMNS)
 
 
@@ -110,7 +114,9 @@ def gate_dates(parsed: DataFrame) -> DataFrame:
     return joined.select(*parsed.columns, gated.alias("gated_date"))
 
 
-def facts_by_date(parsed: DataFrame, ranges: list[tuple[int, int]] | None = None) -> DataFrame:
+def facts_by_date(
+    parsed: DataFrame, ranges: list[tuple[int, int]] | None = None, fan_bits: int = DEFAULT_FAN_BITS
+) -> DataFrame:
     """Date-scope facts, the original production builder.
 
     Context is carried within groups of the gated date (NULL is one group) in
@@ -125,7 +131,7 @@ def facts_by_date(parsed: DataFrame, ranges: list[tuple[int, int]] | None = None
     if ranges is None:
         ranges = key_ranges(parsed, ["file_no", "line_no"])
     filled = forward_fill(gated, ["search_type", "search_query"], ["file_no", "line_no"], scope=["_date_key"],
-                          ranges=ranges)
+                          fan_bits=fan_bits, ranges=ranges)
     return clean_blanks(explode_documents(filled)).select(*FACT_COLUMNS).distinct()
 
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from sessionlog.operators.fill import fill_plain, forward_fill
+from sessionlog.operators.fill import fill_plain, forward_fill, key_ranges
 
 
 def _rows(seed: int, n: int, wide: bool = True):
@@ -30,15 +30,18 @@ def _rows(seed: int, n: int, wide: bool = True):
 def test_tree_fill_equals_window(spark, fan_bits, wide, scoped):
     df = spark.createDataFrame(_rows(fan_bits * 7 + scoped, 300, wide), "f long, l long, s int, v string, d int")
     scope = ["s"] if scoped else []
-    got = forward_fill(df, ["v", "d"], ["f", "l"], scope=scope, fan_bits=fan_bits)
-    want = fill_plain(df, ["v", "d"], ["f", "l"], scope=scope)
-    assert got.columns == df.columns
-    assert sorted(got.collect()) == sorted(want.collect())
+    want = sorted(fill_plain(df, ["v", "d"], ["f", "l"], scope=scope).collect())
+    measured = key_ranges(df, ["f", "l"])
+    # Without a row count the tree is always used; with it, small inputs take one window.
+    for ranges in (list(measured), measured):
+        got = forward_fill(df, ["v", "d"], ["f", "l"], scope=scope, fan_bits=fan_bits, ranges=ranges)
+        assert got.columns == df.columns
+        assert sorted(got.collect()) == want
 
 
 def test_fill_within_session_scope(spark):
     df = spark.createDataFrame(_rows(11, 200, wide=False), "f long, l long, s int, v string, d int")
-    got = forward_fill(df, ["v"], ["l"], scope=["f"], fan_bits=2)
+    got = forward_fill(df, ["v"], ["l"], scope=["f"], fan_bits=2, ranges=list(key_ranges(df, ["l"])))
     want = fill_plain(df, ["v"], ["l"], scope=["f"])
     assert sorted(got.collect()) == sorted(want.collect())
 
