@@ -150,7 +150,8 @@ def facts_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_facts_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_pipeline(spark, tables_dir).clean_by_session
+    """Session-scope facts of active sessions, written as the cleaned fact table."""
+    return write_table(log_pipeline(spark, tables_dir).clean_by_session, "clean_facts_by_session")
 
 
 def card_search_hits_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:

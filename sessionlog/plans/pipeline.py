@@ -98,5 +98,5 @@ class LogPipeline:
 
     @cached_property
     def clean_by_session(self) -> DataFrame:
-        """Session-scope facts of active sessions, written."""
-        return self._write(Q.remove_inactive_sessions(self.facts_by_session, self.parsed), "clean_facts_by_session")
+        """Session-scope facts of active sessions (a plan over the written facts)."""
+        return Q.remove_inactive_sessions(self.facts_by_session, self.parsed)
