@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -40,20 +39,20 @@ def write_table(
     """Write ``df`` as Parquet and return a DataFrame that reads it back.
 
     The returned DataFrame has the same columns in the same order. With
-    ``partition_by``, rows are first range-partitioned on those columns plus a
-    hash of the whole row: each task then holds one or a few neighbouring
-    partition values and writes few files, and a value with a large share of
-    the rows (such as the NULL date) is split over many tasks by the hash.
-    Without it every task would write one small file per value it holds.
-    Reading back gives later steps a short plan and lets executors that are
-    lost mid-job recompute from files instead of from the whole lineage.
+    ``partition_by``, rows are first rebalanced on those columns (Spark's
+    ``REBALANCE`` hint): each task then holds one partition value and writes
+    one file for it, adaptive execution splits a value with a large share of
+    the rows (such as the NULL date) into advisory-size pieces and merges
+    small ones, and no sampling pass is needed. Without it every task would
+    write one small file per value it holds. Reading back gives later steps a
+    short plan and lets executors that are lost mid-job recompute from files
+    instead of from the whole lineage.
     """
     spark = df.sparkSession
     path = path or new_table_path(spark, name)
     schema: StructType = df.schema
     if partition_by:
-        spread = F.xxhash64(*[F.col(c) for c in schema.names])
-        writer_df = df.repartitionByRange(*[F.col(c) for c in partition_by], spread).sortWithinPartitions(*partition_by)
+        writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
     else:
         writer_df = df
     writer = writer_df.write.mode("errorifexists")
