@@ -29,16 +29,24 @@ class LogPipeline:
     parsed lines. Small repeated rebuilds (the sessions of one arrival batch)
     pass ``materialize=False`` so a rebuild stays one job.
 
-    Key ranges for the forward fill are measured on ``stats_source`` when
+    Key ranges for the forward fill are ``ranges`` when given (any ranges
+    that contain the keys are valid), else measured on ``stats_source`` when
     given - for example the raw feed before deduplication, whose key ranges
     contain those of the lines and whose row count bounds theirs - so the
     measurement reads two columns instead of shuffling the lines.
     """
 
-    def __init__(self, lines: DataFrame, materialize: bool = True, stats_source: DataFrame | None = None):
+    def __init__(
+        self,
+        lines: DataFrame,
+        materialize: bool = True,
+        stats_source: DataFrame | None = None,
+        ranges: list[tuple[int, int]] | None = None,
+    ):
         self.lines = lines
         self.materialize = materialize
         self.stats_source = stats_source
+        self.fixed_ranges = ranges
 
     def _write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         return write_table(df, name, partition_by) if self.materialize else df
@@ -55,6 +63,8 @@ class LogPipeline:
 
     @cached_property
     def _ranges(self) -> list[tuple[int, int]] | None:
+        if self.fixed_ranges is not None:
+            return self.fixed_ranges
         source = self.stats_source if self.stats_source is not None else self.lines
         return key_ranges(source, ["file_no", "line_no"])
 
