@@ -62,53 +62,65 @@ def gated_open_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Date scope (the original production path) ---------------------------------
 
 def facts_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date-scope facts (the original production builder), written partitioned by opening_date."""
     return log_pipeline(spark, tables_dir).facts_by_date
 
 
 def clean_facts_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date-scope facts without rows of search types that have no opens or rows without query text."""
     return log_pipeline(spark, tables_dir).clean_by_date
 
 
 def card_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main report: cleaned date-scope rows showing ACC_45616 in a card search without an open."""
     return R.count_search_hits(log_pipeline(spark, tables_dir).clean_by_date)
 
 
 def daily_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned date-scope rows per document and day (NULL day is a group), opens and results alike."""
     return R.daily_document_counts(log_pipeline(spark, tables_dir).clean_by_date)
 
 
 def top_daily_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 document-day groups with the most cleaned date-scope rows."""
     return R.top_documents(daily_document_counts(spark, tables_dir))
 
 
 def full_document_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document-day group of the date scope with its rank by row count (ties share a rank)."""
     return R.rank_by_count(daily_document_counts(spark, tables_dir))
 
 
 def opens_per_search_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open rows per search type in the date-scope facts, the first anomaly check."""
     facts = log_pipeline(spark, tables_dir).facts_by_date
     return facts.where(F.col("is_doc_open")).groupBy("search_type").agg(F.count(F.lit(1)).alias("opens"))
 
 
 def rows_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date-scope rows of search types with opens, per query text (NULL is a group)."""
     facts = log_pipeline(spark, tables_dir).facts_by_date
     return Q.keep_types_with_opens(facts).groupBy("search_query").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def rows_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned date-scope rows per document id."""
     clean = log_pipeline(spark, tables_dir).clean_by_date
     return clean.groupBy("document_id").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def keep_supported_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date-scope rows whose query text occurs in at least three rows."""
     return Q.keep_supported_queries(log_pipeline(spark, tables_dir).facts_by_date, SUPPORT_MIN_COUNT)
 
 
 def keep_supported_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned date-scope rows whose document occurs in at least three of them."""
     return Q.keep_supported_documents(log_pipeline(spark, tables_dir).clean_by_date, SUPPORT_MIN_COUNT)
 
 
 def compare_scopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact values whose row counts differ between the date-scope and global builders."""
     pipe = log_pipeline(spark, tables_dir)
     return Q.compare_scopes(pipe.facts_by_date, pipe.facts_global)
 
@@ -116,36 +128,44 @@ def compare_scopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Global scope ----------------------------------------------------------------
 
 def facts_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global-scope facts (context carried across sessions), written partitioned by opening_date."""
     return log_pipeline(spark, tables_dir).facts_global
 
 
 def clean_facts_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global-scope facts without rows of search types that have no opens or rows without query text."""
     return log_pipeline(spark, tables_dir).clean_global
 
 
 def keep_types_with_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global-scope rows whose search type has at least one open row; queries not checked."""
     return Q.keep_types_with_opens(log_pipeline(spark, tables_dir).facts_global)
 
 
 def search_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global-scope rows that are search results rather than opens."""
     return log_pipeline(spark, tables_dir).facts_global.where(~F.col("is_doc_open"))
 
 
 def card_search_hits_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main report's count over cleaned global-scope facts."""
     return R.count_search_hits(log_pipeline(spark, tables_dir).clean_global)
 
 
 def daily_document_counts_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned global-scope rows per document and day."""
     return R.daily_document_counts(log_pipeline(spark, tables_dir).clean_global)
 
 
 def top_daily_documents_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 busiest document-day groups of the cleaned global-scope facts."""
     return R.top_documents(daily_document_counts_global(spark, tables_dir))
 
 
 # Session scope -------------------------------------------------------------
 
 def facts_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session-scope facts (context only from the same session), written partitioned by opening_date."""
     return log_pipeline(spark, tables_dir).facts_by_session
 
 
@@ -155,36 +175,44 @@ def clean_facts_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def card_search_hits_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main report's count over cleaned session-scope facts."""
     return R.count_search_hits(log_pipeline(spark, tables_dir).clean_by_session)
 
 
 def daily_document_counts_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned session-scope rows per document and day."""
     return R.daily_document_counts(log_pipeline(spark, tables_dir).clean_by_session)
 
 
 def top_daily_documents_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 busiest document-day groups of the cleaned session-scope facts."""
     return R.top_documents(daily_document_counts_by_session(spark, tables_dir))
 
 
 def daily_document_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document opens only (no search results) per document and day, in session scope."""
     return R.daily_document_counts(log_pipeline(spark, tables_dir).clean_by_session, opens_only=True, name="opens")
 
 
 # Earliest extraction ---------------------------------------------------------
 
 def _basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts of the earliest extraction over the distinct lines."""
     return FB.facts_basic(dedup_lines(read_log_lines(spark, tables_dir), with_arrival=False))
 
 
 def facts_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earliest extraction: tokens with raw date text, type and open flag, nothing carried."""
     return _basic(spark, tables_dir)
 
 
 def card_search_hits_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main report's count as the earliest extraction computed it."""
     return R.count_search_hits(_basic(spark, tables_dir))
 
 
 def daily_document_counts_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest-extraction rows per document id and parsed day ('' ids included)."""
     dated = _basic(spark, tables_dir).select("document_id", F.to_date(C.stamp_time("date")).alias("opening_date"))
     return dated.groupBy("document_id", "opening_date").agg(F.count(F.lit(1)).alias("openings_count"))
 
@@ -192,6 +220,7 @@ def daily_document_counts_basic(spark: SparkSession, tables_dir: str) -> DataFra
 # Sessions and searches -------------------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lines of the feed: file_no, line_no, log."""
     return dedup_lines(read_log_lines(spark, tables_dir), with_arrival=False)
 
 
@@ -206,54 +235,66 @@ def session_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per search: documents shown and opens in its span."""
     return log_pipeline(spark, tables_dir).outcomes.select(
         "file_no", "line_no", "search_type", "opening_date", "shown", "opens"
     )
 
 
 def zero_result_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and search type, searches and those that showed no document."""
     return A.zero_result_searches(log_pipeline(spark, tables_dir).outcomes)
 
 
 def abandoned_search_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and search type, the share of searches with results but no open."""
     return A.abandoned_search_rate(log_pipeline(spark, tables_dir).outcomes)
 
 
 def time_to_first_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from each timed search to the first timed open of its span."""
     return A.time_to_first_open(log_pipeline(spark, tables_dir).outcomes)
 
 
 def opens_without_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open lines with no earlier search in their session (a data-quality signal)."""
     return S.opens_without_search(log_pipeline(spark, tables_dir).spans)
 
 
 def open_result_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position of each opened document in the span's latest earlier result list."""
     pipe = log_pipeline(spark, tables_dir)
     return S.open_result_positions(pipe.spans, pipe.line_ranges)
 
 
 def query_refinements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of one query text followed directly by a different one in the same session."""
     pipe = log_pipeline(spark, tables_dir)
     return S.query_refinements(pipe.parsed, pipe.line_ranges)
 
 
 def query_search_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches and searching sessions per search type and non-blank query text."""
     return A.query_search_counts(log_pipeline(spark, tables_dir).parsed)
 
 
 def daily_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches and searching sessions per day and search type."""
     return A.daily_search_volume(log_pipeline(spark, tables_dir).parsed)
 
 
 def hourly_open_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timed open lines per day and hour of the day."""
     return A.hourly_open_counts(log_pipeline(spark, tables_dir).parsed)
 
 
 def repeat_opens_in_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents found on two or more open lines of one session."""
     return A.repeat_opens_in_session(log_pipeline(spark, tables_dir).parsed)
 
 
 def result_cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document pairs shown together on at least five result lines."""
     spans = log_pipeline(spark, tables_dir).spans
     results = spans.where(
         F.col("search_line_no").isNotNull() & (F.col("line_no") != F.col("search_line_no")) & S.is_result_line()
@@ -264,22 +305,27 @@ def result_cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame
 # Documents -------------------------------------------------------------------
 
 def query_document_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opens per search type, query text and document in cleaned session-scope facts."""
     return A.query_document_opens(log_pipeline(spark, tables_dir).clean_by_session)
 
 
 def document_open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, rows shown, rows opened and their ratio in cleaned session-scope facts."""
     return A.document_open_rate(log_pipeline(spark, tables_dir).clean_by_session)
 
 
 def distinct_documents_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct documents, and distinct opened documents, per day in cleaned session-scope facts."""
     return A.distinct_documents_per_day(log_pipeline(spark, tables_dir).clean_by_session)
 
 
 def document_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's first dated day in session-scope facts and its rows that day."""
     return A.document_first_seen(log_pipeline(spark, tables_dir).facts_by_session)
 
 
 def document_coopen_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of documents linked by being opened in the same session."""
     parsed = log_pipeline(spark, tables_dir).parsed
     edges = parsed.where(F.col("event_type") == "DOC_OPEN").select(
         F.col("file_no").alias("session"), F.explode(C.nonempty_ids()).alias("document_id")
@@ -290,18 +336,22 @@ def document_coopen_components(spark: SparkSession, tables_dir: str) -> DataFram
 # Validation ------------------------------------------------------------------
 
 def invalid_timestamp_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose first time stamp is not a real time (31 February, hour 24, ...)."""
     return A.invalid_timestamp_lines(_lines(spark, tables_dir))
 
 
 def unparsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of no known shape: no keyword, not a field line, no document id."""
     return A.unparsed_lines(_lines(spark, tables_dir))
 
 
 def card_field_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card field number, its lines and the lines left blank."""
     return A.card_field_usage(_lines(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines first received more than a day after the time they record."""
     deduped = dedup_log_lines(spark, tables_dir)
     return A.late_arrivals(deduped, log_pipeline(spark, tables_dir).parsed)
 
@@ -309,23 +359,27 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Estimates -------------------------------------------------------------------
 
 def approx_distinct_documents_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Theta-sketch estimate of distinct documents per day in cleaned session-scope facts."""
     clean = log_pipeline(spark, tables_dir).clean_by_session
     return K.approx_distinct_per_group(clean, "opening_date", "document_id", "documents")
 
 
 def approx_distinct_queries_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Theta-sketch estimate of distinct searched query texts per day."""
     parsed = log_pipeline(spark, tables_dir).parsed
     searched = parsed.where(S.is_search() & ~C.is_blank("search_query"))
     return K.approx_distinct_per_group(searched, "opening_date", "search_query", "queries")
 
 
 def approx_top_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with at least 1% of cleaned session-scope open rows, from bounded summaries."""
     opens = log_pipeline(spark, tables_dir).clean_by_session.where(F.col("is_doc_open"))
     hitters = K.heavy_hitters(opens, "document_id", support=0.01, error=0.005)
     return hitters.withColumnRenamed("approx_count", "approx_opens")
 
 
 def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session length in lines."""
     lengths = _lines(spark, tables_dir).groupBy("file_no").agg(F.count(F.lit(1)).alias("lines"))
     return K.approx_quantiles(lengths, "lines", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
@@ -340,16 +394,19 @@ def open_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_model_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position-bias-corrected relevance per query text and document (click model by EM)."""
     imps = write_table(M.impressions(log_pipeline(spark, tables_dir).spans), "impressions")
     return M.position_based_relevance(imps)
 
 
 def query_intent_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searched query texts grouped by a spelling- and script-insensitive intent key."""
     parsed = log_pipeline(spark, tables_dir).parsed
     return M.query_intents(parsed.where(S.is_search()))
 
 
 def robot_session_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions scored and flagged as automated clients by robust outlier scores."""
     summaries = session_summaries(spark, tables_dir)
     parsed = log_pipeline(spark, tables_dir).parsed
     queries = (
@@ -402,16 +459,19 @@ def ingest_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantined_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session files rejected because a byte has no Windows-1251 character."""
     return SF.quarantined_files(SF.classify_files(SF.read_session_files(spark, tables_dir)))
 
 
 def ingested_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total lines of all accepted session files, before any filter."""
     files = SF.read_session_files(spark, tables_dir)
     lines = SF.file_lines(SF.classify_files(files))
     return lines.agg(F.count(F.lit(1)).alias("line_count"))
 
 
 def session_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed file with its status (ok, empty, quarantined, ignored) and line count."""
     return SF.file_inventory(SF.classify_files(SF.read_session_files(spark, tables_dir)))
 
 
@@ -426,10 +486,12 @@ def file_reports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 
 def card_search_hits_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main report computed from raw session files."""
     return file_reports(spark, tables_dir)[0]
 
 
 def top_daily_documents_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 busiest date-scope document-day groups computed from raw session files."""
     return file_reports(spark, tables_dir)[1]
 
 
