@@ -8,7 +8,7 @@ context may come from:
   The recommended scope: it never borrows context from another session.
 * :func:`facts_global` - the latest header anywhere before, across sessions,
   with each row's date taken from the latest dated open.
-* :func:`facts_by_date` - the production builder of the original job: context
+* :func:`facts_by_date` - the production builder: context
   carried within groups of the *gated* date (:func:`gate_dates`), repeats merged.
 * :func:`facts_basic` - the earliest extraction, with no carrying at all.
 
@@ -117,7 +117,7 @@ def gate_dates(parsed: DataFrame) -> DataFrame:
 def facts_by_date(
     parsed: DataFrame, ranges: list[tuple[int, int]] | None = None, fan_bits: int = DEFAULT_FAN_BITS
 ) -> DataFrame:
-    """Date-scope facts, the original production builder.
+    """Date-scope facts, the production builder.
 
     Context is carried within groups of the gated date (NULL is one group) in
     global (file_no, line_no) order; '' resets the carried query. Rows are

@@ -177,7 +177,8 @@ def forward_fill(
 def fill_plain(df: DataFrame, values: Sequence[str], order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """The same fill as one running window; exact but unbounded per scope group.
 
-    Kept as the reference definition the tree scan is tested against.
+    Kept as the plain definition the tree scan is tested against, and used
+    when the whole input is within the per-partition bound.
     """
     w = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in values else F.col(c) for c in df.columns])

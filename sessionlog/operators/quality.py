@@ -1,7 +1,7 @@
 """Anomaly filters and scope comparison.
 
-The original job removes "anomalies" with count-and-join filters on search
-type, query text and document id. Here each is a semi-join against the keys
+The production path removes "anomalies" with count filters on search type,
+query text and document id. Here each is a semi-join against the keys
 that pass, computed with one map-side-combined aggregate. Keys whose domain is
 fixed (the two search labels) are broadcast; keys that grow with the data
 (query texts, document ids, sessions) use a shuffled semi-join that adaptive
@@ -30,7 +30,7 @@ def keep_types_with_opens(facts: DataFrame) -> DataFrame:
 
 
 def remove_anomalies(facts: DataFrame) -> DataFrame:
-    """The original job's filter: a known type with opens, then a non-null query.
+    """The production filter: a known type with opens, then a non-null query.
 
     Both conditions are judged on ``facts`` as a whole, and the query check
     (every non-null query occurs at least once) reduces to ``IS NOT NULL``.

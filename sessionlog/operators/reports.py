@@ -1,4 +1,4 @@
-"""The two reports of the original job and their variants."""
+"""The two main reports (card-search hits, daily document counts) and their variants."""
 
 from __future__ import annotations
 

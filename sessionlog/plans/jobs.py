@@ -59,10 +59,10 @@ def gated_open_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FB.gate_dates(parsed).select("file_no", "line_no", "opening_date", "gated_date")
 
 
-# Date scope (the original production path) ---------------------------------
+# Date scope (the production path) -------------------------------------------
 
 def facts_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Date-scope facts (the original production builder), written partitioned by opening_date."""
+    """Date-scope facts (the production builder), written partitioned by opening_date."""
     return log_pipeline(spark, tables_dir).facts_by_date
 
 
@@ -442,7 +442,7 @@ def ingest_files(files: DataFrame) -> FileIngest:
 
     The classified listing is written once (it holds the decoded text), then
     the lines table is written from it; the line count and the number of
-    quarantined files are logged, as the original job printed its total. The
+    quarantined files are logged as the run's totals. The
     quarantined files themselves are a DataFrame, never collected.
     """
     classified = write_table(SF.classify_files(files), "session_files_classified")
@@ -476,7 +476,7 @@ def session_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_reports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both reports of the original job from raw session files, over one fact build.
+    """Both main reports from raw session files, over one fact build.
 
     Returns (card-search hit count, 50 busiest document-day groups).
     """
