@@ -62,9 +62,14 @@ def keep_supported_documents(facts: DataFrame, min_count: int = 1) -> DataFrame:
 
 
 def active_sessions(parsed: DataFrame) -> DataFrame:
-    """Sessions (``file_no``) with at least one open and at least one search header."""
+    """Sessions (``file_no``) with at least one open and at least one search header.
+
+    Only open and search lines can make a session active, so the others are
+    filtered out at the scan before the aggregate.
+    """
     return (
-        parsed.groupBy("file_no")
+        parsed.where(F.col("event_type").isin("DOC_OPEN", "QS", "CARD_SEARCH_START"))
+        .groupBy("file_no")
         .agg(
             F.bool_or(F.col("event_type") == "DOC_OPEN").alias("_opens"),
             F.bool_or(F.col("event_type").isin("QS", "CARD_SEARCH_START")).alias("_searches"),
