@@ -12,7 +12,7 @@ other white space.
 # every line.
 _PARSED = r"""
 lines AS (
-    SELECT file_no, line_no, any_value(log) AS log
+    SELECT file_no, line_no, first(log ORDER BY received_at, log) AS log
     FROM search_log_lines GROUP BY file_no, line_no
 ),
 raw AS (
@@ -146,7 +146,7 @@ PARSE_LOG_LINES_SQL = "WITH " + _PARSED + """
 SELECT file_no, line_no, event_type, event_time, opening_date, document_ids, is_doc_open, search_type,
     search_query FROM parsed"""
 
-DEDUP_LOG_LINES_SQL = """SELECT file_no, line_no, any_value(log) AS log,
+DEDUP_LOG_LINES_SQL = """SELECT file_no, line_no, first(log ORDER BY received_at, log) AS log,
     min(received_at) AS first_received_at, count(*) AS copies
 FROM search_log_lines GROUP BY file_no, line_no"""
 
@@ -229,7 +229,7 @@ FROM (SELECT document_id, search_type, is_doc_open, search_query, opening_date,
 GROUP BY ALL HAVING count(*) FILTER (WHERE side = 1) <> count(*) FILTER (WHERE side = 2)"""
 
 _BASIC = r"""WITH lines AS (
-    SELECT file_no, line_no, any_value(log) AS log FROM search_log_lines GROUP BY file_no, line_no
+    SELECT file_no, line_no, first(log ORDER BY received_at, log) AS log FROM search_log_lines GROUP BY file_no, line_no
 ), basic AS (
     SELECT file_no, line_no,
         CAST(generate_subscripts(string_split(regexp_extract(log, '(\b[A-Z]+_\d+\b.*)', 1), ' '), 1) - 1 AS BIGINT)
@@ -250,7 +250,7 @@ SELECT document_id, CAST(try_strptime(date, '%d.%m.%Y_%H:%M:%S') AS DATE) AS ope
 FROM basic GROUP BY ALL"""
 
 SESSION_SUMMARIES_SQL = r"""WITH lines AS (
-    SELECT file_no, line_no, any_value(log) AS log FROM search_log_lines GROUP BY file_no, line_no
+    SELECT file_no, line_no, first(log ORDER BY received_at, log) AS log FROM search_log_lines GROUP BY file_no, line_no
 ), p AS (
     SELECT file_no, starts_with(log, '$0') AS zero,
         regexp_extract(log, '^(QS|CARD_SEARCH_START|CARD_SEARCH_END|DOC_OPEN|SESSION_START|SESSION_END)', 1) AS et,
@@ -333,7 +333,9 @@ SELECT a.doc AS doc_a, b.doc AS doc_b, count(*) AS lines
 FROM ids a JOIN ids b ON a.file_no = b.file_no AND a.line_no = b.line_no AND a.doc < b.doc
 GROUP BY ALL HAVING count(*) >= 5"""
 
-_DISTINCT_LINES = "WITH lines AS (SELECT file_no, line_no, any_value(log) AS log FROM search_log_lines GROUP BY ALL)"
+_DISTINCT_LINES = """WITH lines AS (
+    SELECT file_no, line_no, first(log ORDER BY received_at, log) AS log FROM search_log_lines GROUP BY ALL
+)"""
 INVALID_TIMESTAMP_LINES_SQL = _DISTINCT_LINES + r""", s AS (
     SELECT file_no, line_no,
         regexp_extract(log, '^(QS|CARD_SEARCH_START|CARD_SEARCH_END|DOC_OPEN|SESSION_START|SESSION_END)', 1)

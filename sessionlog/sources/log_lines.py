@@ -1,13 +1,13 @@
 """The collector's line feed: one row per delivered line.
 
 The collector delivers at least once, so a line (``file_no``, ``line_no``) may
-arrive several times, always with the same text. Every job reads the feed
+arrive several times, normally with the same text. Every job reads the feed
 through :func:`dedup_lines`, which keeps each line once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlog.plans.storage import read_table
@@ -21,16 +21,27 @@ def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LINES_TABLE).select("file_no", "line_no", "log", "received_at")
 
 
+def first_delivered_log() -> Column:
+    """Aggregate: the text of a line's earliest delivery (ties: the smallest text).
+
+    Copies of a line normally carry the same text; when they do not, the first
+    delivery wins, which is also what a stream consuming the feed in arrival
+    order keeps.
+    """
+    return F.min_by("log", F.struct("received_at", "log"))
+
+
 def dedup_lines(feed: DataFrame, with_arrival: bool = True) -> DataFrame:
     """One row per distinct (file_no, line_no).
 
-    Columns: ``file_no, line_no, log`` and, with ``with_arrival``,
-    ``first_received_at`` (earliest copy) and ``copies`` (rows delivered).
-    A hash aggregate with map-side partial aggregation: repeated copies are
-    merged before the shuffle, and the key is the line, so even a session that
-    holds a large share of all rows is spread over all tasks.
+    Columns: ``file_no, line_no, log`` (the first delivery's text) and, with
+    ``with_arrival``, ``first_received_at`` (earliest copy) and ``copies``
+    (rows delivered). A hash aggregate with map-side partial aggregation:
+    repeated copies are merged before the shuffle, and the key is the line, so
+    even a session that holds a large share of all rows is spread over all
+    tasks.
     """
-    aggs = [F.any_value("log").alias("log")]
+    aggs = [first_delivered_log().alias("log")]
     if with_arrival:
         aggs += [F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("copies")]
     return feed.groupBy(*LINE_KEY).agg(*aggs)
