@@ -7,11 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlog.llm.decontamination import benchmark_coverage
 from sessionlog.llm.jaccard_join import similar_groups
+from sessionlog.llm.language import language_of, train_language
+from sessionlog.llm.licence_scan import find_licences
+from sessionlog.llm.packing import pack_documents
+from sessionlog.llm.secret_scan import BASE_RULES, find_secrets
+from sessionlog.llm.stream_dedup import deduplicate
 from sessionlog.llm.token_files import read_token_files, write_token_files
 from sessionlog.llm.tokens import frequent_pre_tokens, token_count
 from sessionlog.llm.toxicity import toxicity_score, train_toxicity
-from sessionlog.plans.storage import read_table
+from sessionlog.plans.storage import read_table, write_table
 
 
 def _tokenizer() -> str:
@@ -48,3 +54,49 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to files and list what the files hold."""
     return read_token_files(write_token_files(read_table(spark, tables_dir, "documents"), _tokenizer()))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the one that stays of all with the same text."""
+    return deduplicate(read_table(spark, tables_dir, "documents")).drop("file", "row")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the benchmark item it covers best, and whether it covers half of it or more."""
+    covered = benchmark_coverage(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return covered.drop("text_key").withColumn("contaminated", F.col("coverage") >= 0.5)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 512 to 8192 tokens."""
+    return packed(read_table(spark, tables_dir, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Count the tokens of `docs` and pack them."""
+    tokens = token_count(docs, F.col("text"), _tokenizer(), frequent_pre_tokens(docs))
+    return pack_documents(write_table(docs.select("doc_id", tokens.alias("n_tokens")), "token-counts"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and places by kind, with a digest of the places of the three main kinds."""
+    main = [rule.kind for rule in BASE_RULES]
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda kind: F.filter("found", lambda s: s["kind"] == kind)
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in main]
+    base = written(F.filter("found", lambda s: s["kind"].isin(main)))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+
+
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return find_licences(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model trained on four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = train_language(docs.where(_bucket(5) != 0))
+    found = docs.select("doc_id", (_bucket(5) == 0).alias("held_out"), language_of(docs, model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
