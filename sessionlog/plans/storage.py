@@ -8,6 +8,8 @@ sub-folder, so reruns never overwrite or delete anything.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,13 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def use_local_folder(spark: SparkSession) -> None:
+    """In a local session that names no folder, write under a new temporary one. Never done on a cluster."""
+    named = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not named and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sessionlog-"))
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one written table."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -64,4 +73,5 @@ def write_table(
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from a folder of tables."""
+    use_local_folder(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
