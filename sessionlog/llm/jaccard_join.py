@@ -109,11 +109,13 @@ def _possible(percent: int) -> Column:
 
 def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidates `a, b` (set ids) that share prefixes under the other orders and are similar by their texts."""
-    side = sets.select("set_id", "text_key", "prefix2", "prefix3")
+    pairs = write_table(pairs, "candidates")
+    ids = write_table(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "candidate-sets")
+    side = sets.select("set_id", "text_key", "prefix2", "prefix3").join(broadcast_if_small(ids), "set_id", "left_semi").dropDuplicates(["set_id"])
     for end in ("a", "b"):
         pairs = pairs.join(side.select(F.col("set_id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in side.columns[1:])), end)
     pairs = pairs.where(F.arrays_overlap("a_prefix2", "b_prefix2") & F.arrays_overlap("a_prefix3", "b_prefix3"))
-    pairs = write_table(pairs.select("a", "b", "a_text_key", "b_text_key"), "candidates")
+    pairs = write_table(pairs.select("a", "b", "a_text_key", "b_text_key"), "filtered-candidates")
     needed = pairs.select(F.col("a_text_key").alias("text_key")).union(pairs.select("b_text_key")).distinct().checkpoint()
     texts = write_table(texts.join(broadcast_if_small(needed), "text_key", "left_semi").dropDuplicates(["text_key"]), "candidate-texts")
 
@@ -141,13 +143,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     every = write_table(set_features(texts, width, percent), "shingle-features")
-    sets = write_table(every.where("n > 0").drop("doc_id").dropDuplicates(["set_id"]), "shingle-sets")
-    slim = sets.select("set_id", "n", *PARITY)
+    sets = every.where("n > 0")
+    slim = write_table(sets.select("set_id", "n", *PARITY).dropDuplicates(["set_id"]), "shingle-sets")
 
+    # Equal sets meet in a bucket too, so it needs two different ones. Its leader is the least after a scrambling by the shingle.
     places = sets.select("set_id", F.explode("prefix").alias("shingle"))
-    leader = F.min(F.col("set_id").bitwiseXOR(F.col("shingle")))
-    buckets = places.groupBy("shingle").agg(leader.alias("leader"), F.count("*").alias("size")).where("size > 1")
-    members = write_table(places.join(buckets, "shingle").select("shingle", "size", "set_id", F.col("leader").bitwiseXOR(F.col("shingle")).alias("leader")), "prefix-buckets")
+    scrambled = F.col("set_id").bitwiseXOR(F.col("shingle"))
+    buckets = places.groupBy("shingle").agg(F.min(scrambled).alias("leader"), F.max(scrambled).alias("last")).where("leader != last")
+    members = places.join(buckets, "shingle").select("shingle", "set_id", F.col("leader").bitwiseXOR(F.col("shingle")).alias("leader")).distinct()
+    members = write_table(members, "prefix-buckets")
 
     pairs = members.where("set_id != leader").select(F.least("set_id", "leader").alias("x"), F.greatest("set_id", "leader").alias("y")).distinct()
     tried = pairs.join(slim.alias("a"), F.col("x") == F.col("a.set_id")).join(slim.alias("b"), F.col("y") == F.col("b.set_id"))
@@ -156,11 +160,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     # Buckets of two are settled. In the others, sets outside the bucket's largest group meet all sets of other groups.
     sizes = groups.groupBy("component").agg(F.count("*").alias("weight"))
-    known = groups.join(sizes, "component").withColumnRenamed("id", "set_id")
-    rest = members.where("size > 2").select("shingle", "set_id").join(known, "set_id", "left")
+    known = write_table(groups.join(sizes, "component").withColumnRenamed("id", "set_id"), "set-groups")
+    rest = members.select("shingle", "set_id").join(broadcast_if_small(known), "set_id", "left")
     rest = rest.select("shingle", "set_id", F.coalesce("component", "set_id").alias("component"), F.coalesce("weight", F.lit(1)).alias("weight"))
-    main = rest.groupBy("shingle").agg(F.max(F.struct("weight", "component")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    unsettled = rest.join(main.where("low != high").select("shingle", F.col("main.component").alias("main")), "shingle").join(slim, "set_id").drop("weight")
+    spread = [F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")]
+    main = rest.groupBy("shingle").agg(F.max(F.struct("weight", "component")).alias("main"), *spread).where("size > 2 and low != high")
+    unsettled = rest.join(main.select("shingle", F.col("main.component").alias("main")), "shingle").join(slim, "set_id").drop("weight")
     unsettled = write_table(unsettled, "unsettled-buckets")
     a, b = unsettled.where("component != main").alias("a"), unsettled.alias("b")
     once = (F.col("b.component") == F.col("b.main")) | (F.col("a.set_id") < F.col("b.set_id"))

@@ -11,7 +11,7 @@ on only its most frequent ones, with their counts.
 from __future__ import annotations
 
 import re
-from array import array
+import struct
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -25,6 +25,8 @@ from tokenizers import Tokenizer
 
 #: A space with white space or nothing beside it does not end a pre-token.
 _ODD_SPACE = re.compile(r"\s | \s|^ | $")
+#: A space and a word, then punctuation that cannot begin a special token.
+_PLAIN = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:;=?@\[\]^_`{}~]*)")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -48,12 +50,45 @@ def share_tokenizer(df: DataFrame, path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+class _ByteLetters(dict):
+    """How a byte-level tokenizer writes each character, as it says itself."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.write = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self.write(chr(code)))
+        return self[code]
+
+
+def piece_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A quick way to the ids of a short piece of text.
+
+    A space, a word of Latin letters and then punctuation are two pre-tokens at most, which go straight to the
+    tokenizer's merges. All else takes the usual way, as does everything unless the tokenizer splits in this manner.
+    """
+    model, usual, letters = tokenizer.model, tokenizer.encode, None
+    if tokenizer.normalizer is None and tokenizer.pre_tokenizer is not None:
+        letters = _ByteLetters(tokenizer)
+        if [p for p, _ in letters.write(" aé.,")] != [" aé".translate(letters), ".,"]:
+            letters = None
+
+    def encode(piece: str) -> list[int]:
+        found = letters is not None and _PLAIN.fullmatch(piece)
+        if not found:
+            return usual(piece, add_special_tokens=False).ids
+        ids = [token.id for token in model.tokenize(found[1].translate(letters))]
+        return ids + [token.id for token in model.tokenize(found[2])] if found[2] else ids
+
+    return encode
+
+
 class PreTokenCache(dict):
     """What `encode` gives for a pre-token that follows a space; emptied when it holds `most` entries."""
 
-    def __init__(self, encode: Callable[[str], object], frequent: dict[str, object], most: int = 400_000) -> None:
-        super().__init__(frequent)
-        self.encode, self.frequent, self.most = encode, frequent, most
+    def __init__(self, encode: Callable[[str], object], most: int = 1_000_000) -> None:
+        super().__init__()
+        self.encode, self.most, self.frequent = encode, most, {}
 
     def __missing__(self, word: str) -> object:
         if len(self) >= self.most + len(self.frequent):
@@ -66,10 +101,10 @@ class PreTokenCache(dict):
 @cache
 def worker_cache(name: str, as_bytes: bool) -> PreTokenCache:
     """This worker's cache for one tokenizer: numbers of ids, or the ids as little-endian 32-bit integers."""
-    tokenizer = load_tokenizer(name)
+    encode = piece_encoder(load_tokenizer(name))
     if as_bytes:
-        return PreTokenCache(lambda t: array("I", tokenizer.encode(t, add_special_tokens=False).ids).tobytes(), {})
-    return PreTokenCache(lambda t: len(tokenizer.encode(t, add_special_tokens=False).ids), {})
+        return PreTokenCache(lambda piece: struct.pack(f"<{len(ids := encode(piece))}I", *ids))
+    return PreTokenCache(lambda piece: len(encode(piece)))
 
 
 def frequent_pre_tokens(docs: DataFrame, text: str = "text", most: int = 20_000) -> list[str]:
@@ -97,8 +132,8 @@ def frequent_pre_tokens(docs: DataFrame, text: str = "text", most: int = 20_000)
 def token_count(docs: DataFrame, text: Column, tokenizer_path: str, frequent: list[str]) -> Column:
     """Column with the number of tokens of each text (null: 0), without added special tokens."""
     name = share_tokenizer(docs, tokenizer_path)
-    encoder = Tokenizer.from_file(tokenizer_path)
-    lengths = {w: len(encoder.encode(" " + w, add_special_tokens=False).ids) for w in frequent}
+    encode = piece_encoder(Tokenizer.from_file(tokenizer_path))
+    lengths = {word: len(encode(" " + word)) for word in frequent}
     table = docs.sparkSession.sparkContext.broadcast(lengths)
 
     @F.pandas_udf("long")
