@@ -20,8 +20,8 @@ from sessionlog.llm.toxicity import toxicity_score, train_toxicity
 from sessionlog.plans.storage import read_table, write_table
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(kind: str = "json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")
 
 
 def _bucket(parts: int):
@@ -73,8 +73,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Count the tokens of `docs` and pack them."""
-    tokens = token_count(docs, F.col("text"), _tokenizer(), frequent_pre_tokens(docs))
+    """Count the tokens of `docs`, with the ranks of the same vocabulary, and pack them."""
+    tokens = token_count(docs, F.col("text"), _tokenizer("tiktoken"), frequent=[])
     return pack_documents(write_table(docs.select("doc_id", tokens.alias("n_tokens")), "token-counts"))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlog.llm.tokens import load_tokenizer, pre_tokens, share_tokenizer, worker_cache
+from sessionlog.llm.tokens import load_encoder, pre_tokens, share_tokenizer, worker_cache
 from sessionlog.plans.storage import write_table
 
 #: Ids in one word and bits for each, by selector; selector 15 escapes to a whole word.
@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0, pat
     name = share_tokenizer(docs, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, look = load_tokenizer(name), worker_cache(name, True).__getitem__
+        encode_text, look = load_encoder(name), worker_cache(name, True).__getitem__
         end = np.array([end_id], dtype="<u4").tobytes()
         schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("n_ids", pa.int64()), ("offsets", pa.list_(pa.int32())), ("words", pa.binary())])
 
@@ -125,7 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0, pat
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 first, *rest = pre_tokens(text.as_py() or "")
-                head = np.array(tokenizer.encode(first, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                head = np.array(encode_text(first), dtype="<u4").tobytes()
                 held.append((doc_id, b"".join([head, *map(look, rest), end])))
                 size += len(held[-1][1]) // 4
                 if size >= row_ids:

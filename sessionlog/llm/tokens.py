@@ -1,4 +1,4 @@
-"""Token ids and token counts of whole texts, exactly as a `tokenizers` file gives them.
+"""Token ids and token counts of whole texts, exactly as a tokenizer file gives them.
 
 A byte-level tokenizer never joins what stands before a space with the word that follows it. So a
 text is cut before each single space between two words, and every such pre-token is encoded alone,
@@ -10,6 +10,7 @@ on only its most frequent ones, with their counts.
 
 from __future__ import annotations
 
+import base64
 import re
 import struct
 from collections import Counter
@@ -18,6 +19,7 @@ from functools import cache
 
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from tokenizers import Tokenizer
 
 #: A space with white space or nothing beside it does not end a pre-token.
 _ODD_SPACE = re.compile(r"\s | \s|^ | $")
+#: How the words of rank files are split.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space and a word, then punctuation that cannot begin a special token.
 _PLAIN = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:;=?@\[\]^_`{}~]*)")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -35,13 +39,25 @@ def pre_tokens(text: str) -> list[str]:
     return _CUT.split(text) if _ODD_SPACE.search(text) else text.split(" ")
 
 
-@cache
-def load_tokenizer(name: str) -> Tokenizer:
-    """The tokenizer in a file that was sent to every executor with `SparkContext.addFile`."""
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
+def read_encoder(path: str) -> Callable[[str], list[int]]:
+    """The function from text to ids of a tokenizer file: `.json` of the tokenizers library, or `.tiktoken` ranks.
+
+    Neither adds begin or end tokens, cuts or pads.
+    """
+    if path.endswith(".tiktoken"):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return piece_encoder(tokenizer)
+
+
+@cache
+def load_encoder(name: str) -> Callable[[str], list[int]]:
+    """The encoder of a file that was sent to every executor with `SparkContext.addFile`."""
+    return read_encoder(SparkFiles.get(name))
 
 
 def share_tokenizer(df: DataFrame, path: str) -> str:
@@ -101,7 +117,7 @@ class PreTokenCache(dict):
 @cache
 def worker_cache(name: str, as_bytes: bool) -> PreTokenCache:
     """This worker's cache for one tokenizer: numbers of ids, or the ids as little-endian 32-bit integers."""
-    encode = piece_encoder(load_tokenizer(name))
+    encode = load_encoder(name)
     if as_bytes:
         return PreTokenCache(lambda piece: struct.pack(f"<{len(ids := encode(piece))}I", *ids))
     return PreTokenCache(lambda piece: len(encode(piece)))
@@ -132,7 +148,7 @@ def frequent_pre_tokens(docs: DataFrame, text: str = "text", most: int = 20_000)
 def token_count(docs: DataFrame, text: Column, tokenizer_path: str, frequent: list[str]) -> Column:
     """Column with the number of tokens of each text (null: 0), without added special tokens."""
     name = share_tokenizer(docs, tokenizer_path)
-    encode = piece_encoder(Tokenizer.from_file(tokenizer_path))
+    encode = read_encoder(tokenizer_path)
     lengths = {word: len(encode(" " + word)) for word in frequent}
     table = docs.sparkSession.sparkContext.broadcast(lengths)
 
@@ -147,7 +163,7 @@ def token_count(docs: DataFrame, text: Column, tokenizer_path: str, frequent: li
             sizes = []
             for value in batch.tolist():
                 first, *rest = pre_tokens(value or "")
-                sizes.append(len(load_tokenizer(name).encode(first, add_special_tokens=False).ids) + sum(map(look, rest)))
+                sizes.append(len(load_encoder(name)(first)) + sum(map(look, rest)))
             yield pd.Series(sizes, dtype="int64")
 
     return count(text)
