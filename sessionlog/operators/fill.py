@@ -38,27 +38,12 @@ from pyspark.sql import functions as F
 DEFAULT_FAN_BITS = 20
 
 
-class KeyRanges(list):
-    """(min, max) of each order column, plus ``rows``: the number of rows measured."""
-
-    def __init__(self, ranges: Sequence[tuple[int, int]], rows: int | None = None):
-        super().__init__(ranges)
-        self.rows = rows
-
-    def __getitem__(self, item):
-        value = super().__getitem__(item)
-        return KeyRanges(value, self.rows) if isinstance(item, slice) else value
-
-
-def key_ranges(df: DataFrame, order: Sequence[str]) -> KeyRanges | None:
-    """Smallest and largest value of each order column and the row count (one small aggregate)."""
-    aggs = [F.count(F.lit(1))]
-    for c in order:
-        aggs += [F.min(c), F.max(c)]
-    row = df.agg(*aggs).first()
-    if row is None or row[1] is None:
+def key_ranges(df: DataFrame, order: Sequence[str]) -> list[tuple[int, int]] | None:
+    """Smallest and largest value of each order column (one small aggregate); None for an empty table."""
+    row = df.agg(*[f(c) for c in order for f in (F.min, F.max)]).first()
+    if row is None or row[0] is None:
         return None
-    return KeyRanges([(int(row[1 + 2 * i]), int(row[2 + 2 * i])) for i in range(len(order))], int(row[0]))
+    return [(int(low), int(high)) for low, high in zip(row[::2], row[1::2], strict=True)]
 
 
 def _steps(bits: list[int], fan_bits: int) -> list[tuple[int, int, int]]:
@@ -88,18 +73,13 @@ def forward_fill(
     group) inside groups of the non-null ``scope`` columns. Columns keep their
     names and order. ``ranges`` are the (min, max) of each order column; when
     omitted they are measured with one small aggregate, so pass a materialized
-    ``df`` to avoid computing it twice. When the measured row count shows that
-    the whole input fits the per-partition bound, one plain window is used:
-    no partition can then exceed the bound either.
+    ``df`` to avoid computing it twice.
     """
     values, order, scope = list(values), list(order), list(scope)
     if ranges is None:
         ranges = key_ranges(df, order)
     if ranges is None:
         return df
-    rows = getattr(ranges, "rows", None)
-    if rows is not None and rows <= 2**fan_bits:
-        return fill_plain(df, values, order, scope)
     columns = df.columns
     bits = [max(1, (hi - lo).bit_length()) for lo, hi in ranges]
     steps = _steps(bits, fan_bits)
@@ -172,13 +152,3 @@ def forward_fill(
     return filled.select(
         *[F.coalesce(F.col(f"_loc_{c}"), F.col(f"_in_{c}")).alias(c) if c in values else F.col(c) for c in columns]
     )
-
-
-def fill_plain(df: DataFrame, values: Sequence[str], order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """The same fill as one running window; exact but unbounded per scope group.
-
-    Kept as the plain definition the tree scan is tested against, and used
-    when the whole input is within the per-partition bound.
-    """
-    w = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in values else F.col(c) for c in df.columns])

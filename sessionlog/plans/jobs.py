@@ -504,15 +504,21 @@ def incremental_facts_by_session(spark: SparkSession, tables_dir: str) -> DataFr
     return load(spark, tables_dir)
 
 
-def merge_daily_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the session-scope daily counts of the line feed into ``doc_day_counts``."""
+def merge_daily_document_counts(
+    spark: SparkSession, tables_dir: str, target: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Upsert the session-scope daily counts of the line feed into ``doc_day_counts``.
+
+    With a ``target`` folder the counts live on there: later calls add their feed to them. Each feed is known by its
+    ``load_id`` (its path unless given) and counts once, however often it is merged.
+    """
     from sessionlog.plans.storage import new_table_path
     from sessionlog.streaming.incremental import merge_counts
 
     existing = spark.read.parquet(f"{tables_dir.rstrip('/')}/doc_day_counts.parquet")
     new_counts = daily_document_counts_by_session(spark, tables_dir)
-    root = new_table_path(spark, "merged_counts")
-    return merge_counts(spark, existing, new_counts, root, load_id=f"{tables_dir.rstrip('/')}/search_log_lines")
+    root = target or new_table_path(spark, "merged_counts")
+    return merge_counts(spark, existing, new_counts, root, load_id or f"{tables_dir.rstrip('/')}/search_log_lines")
 
 
 # Added reports -----------------------------------------------------------------

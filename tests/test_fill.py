@@ -5,8 +5,16 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from sessionlog.operators.fill import fill_plain, forward_fill, key_ranges
+from sessionlog.operators.fill import forward_fill, key_ranges
+
+
+def fill_plain(df, values, order, scope=()):
+    """The same fill as one running window over each scope group."""
+    w = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in values else F.col(c) for c in df.columns])
 
 
 def _rows(seed: int, n: int, wide: bool = True):
@@ -32,8 +40,7 @@ def test_tree_fill_equals_window(spark, fan_bits, wide, scoped):
     scope = ["s"] if scoped else []
     want = sorted(fill_plain(df, ["v", "d"], ["f", "l"], scope=scope).collect())
     measured = key_ranges(df, ["f", "l"])
-    # Without a row count the tree is always used; with it, small inputs take one window.
-    for ranges in (list(measured), measured):
+    for ranges in (measured, None):
         got = forward_fill(df, ["v", "d"], ["f", "l"], scope=scope, fan_bits=fan_bits, ranges=ranges)
         assert got.columns == df.columns
         assert sorted(got.collect()) == want
@@ -57,3 +64,10 @@ def test_tree_depth_follows_key_ranges():
     assert len(_steps([16], 20)) == 1
     assert len(_steps([37, 16], 20)) == 3
     assert len(_steps([63, 63], 20)) == 8
+
+
+def test_small_inputs_take_the_tree_too(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (2**40, 2**40, None)], "f long, l long, v string")
+    plan = forward_fill(df, ["v"], ["f", "l"])._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "_loc_v" in line]
+    assert windows and all("_L1_" in line for line in windows)
