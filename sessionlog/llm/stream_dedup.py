@@ -32,6 +32,7 @@ def _located(docs: DataFrame) -> DataFrame:
 def _follow(spark: SparkSession, store: str) -> DataFrame:
     """Bring the state up to date with all fingerprints that have landed; returns the staying row of each digest."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS_DB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "200")
