@@ -5,21 +5,12 @@ written here, because every report counts rows through them.
 """
 
 # Leading keywords of the line shapes, matched case-sensitively as a prefix
-# (so "QSX ..." reads as QS). Order matters only in that QS is tried first.
-EVENT_KEYWORDS = (
-    "QS",
-    "CARD_SEARCH_START",
-    "CARD_SEARCH_END",
-    "DOC_OPEN",
-    "SESSION_START",
-    "SESSION_END",
-)
+# (so "QSX ..." reads as QS).
 EVENT_PATTERN = r"^(QS|CARD_SEARCH_START|CARD_SEARCH_END|DOC_OPEN|SESSION_START|SESSION_END)"
 
 # Time stamps are written dd.MM.yyyy_HH:mm:ss with no zone; the first one in a
 # line is the line's time.
 STAMP_PATTERN = r"(\d{2}\.\d{2}\.\d{4}_\d{2}:\d{2}:\d{2})"
-STAMP_FORMAT = "dd.MM.yyyy_HH:mm:ss"
 
 # Document ids: everything from the first word-bounded id such as LAW_123 to the
 # end of the line, later split on single spaces.

@@ -7,7 +7,7 @@ through :func:`dedup_lines`, which keeps each line once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlog.plans.storage import read_table
@@ -36,12 +36,13 @@ def dedup_lines(feed: DataFrame, with_arrival: bool = True) -> DataFrame:
 
     Columns: ``file_no, line_no, log`` (the first delivery's text) and, with
     ``with_arrival``, ``first_received_at`` (earliest copy) and ``copies``
-    (rows delivered). A hash aggregate with map-side partial aggregation:
-    repeated copies are merged before the shuffle, and the key is the line, so
-    even a session that holds a large share of all rows is spread over all
-    tasks.
+    (rows delivered). Few lines repeat, so merging copies before the shuffle
+    would gain nothing: rows are sorted once, by line and arrival, and carry
+    their text once. The key is the line, so even a session that holds a large
+    share of all rows is spread over all tasks.
     """
-    aggs = [first_delivered_log().alias("log")]
+    line = Window.partitionBy(*LINE_KEY)
+    rows = feed.select(*LINE_KEY, "log", "received_at", F.row_number().over(line.orderBy("received_at", "log")).alias("_copy"))
     if with_arrival:
-        aggs += [F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("copies")]
-    return feed.groupBy(*LINE_KEY).agg(*aggs)
+        rows = rows.select("*", F.min("received_at").over(line).alias("first_received_at"), F.count(F.lit(1)).over(line).alias("copies"))
+    return rows.where("_copy = 1").drop("_copy", "received_at")
