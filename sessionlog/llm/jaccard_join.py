@@ -30,7 +30,9 @@ from sessionlog.llm.shingles import mix, shingle_hashes
 from sessionlog.plans.storage import write_table
 
 PARITY = [f"parity{i}" for i in range(8)]
-_FEATURES = "doc_id long, text_key long, n int, set_id long, " + ", ".join(f"{p} long" for p in PARITY) + ", prefix array<long>, prefix2 array<int>, prefix3 array<int>"
+#: Parity bits of long texts' sets, which differ in more places than the first 512 bits can tell.
+WIDE_BITS = 2048
+_FEATURES = "doc_id long, text_key long, n int, set_id long, " + ", ".join(f"{p} long" for p in PARITY) + ", wide array<long>, prefix array<long>, prefix2 array<int>, prefix3 array<int>"
 
 
 def frequent_shingles(docs: DataFrame, width: int, most: int = 65_536) -> np.ndarray:
@@ -77,6 +79,7 @@ def set_features(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sets = shingle_hashes(part.column(2).to_pylist(), width)
                 sizes = np.array([len(s) for s in sets])
                 parity = np.zeros((len(sets), 8), dtype=np.int64)
+                wide = np.zeros((len(sets), WIDE_BITS // 64), dtype=np.int64)
                 ids, prefixes = [], ([], [], [])
                 for i, values in enumerate(sets):
                     if not len(values):
@@ -88,13 +91,16 @@ def set_features(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     ids.append(int(mix(mixed.sum(keepdims=True, dtype=np.uint64), len(values)).view(np.int64)[0]))
                     bits = np.bincount((mixed >> np.uint64(55)).astype(np.int64), minlength=512) & 1
                     parity[i] = np.packbits(bits.astype(np.uint8)).view(np.int64)
+                    bits = np.bincount((mixed % np.uint64(WIDE_BITS)).astype(np.int64), minlength=WIDE_BITS) & 1
+                    wide[i] = np.packbits(bits.astype(np.uint8)).view(np.int64)
                     size = len(values) + percent * len(values) // -100 + 1
                     prefixes[0].append(first(values, rank(values), size).view(np.int64))
                     for p, seed in ((prefixes[1], 3), (prefixes[2], 4)):
                         p.append(first(values, mix(values, seed), size).astype(np.uint32).view(np.int32))
                 columns = [part.column(0), part.column(1), pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()), *(pa.array(c) for c in np.ascontiguousarray(parity.T))]
+                columns.append(pa.array(list(wide), pa.list_(pa.int64())))
                 columns += [pa.array(p, pa.list_(t)) for p, t in zip(prefixes, (pa.int64(), pa.int32(), pa.int32()), strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n", "set_id", *PARITY, "prefix", "prefix2", "prefix3"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n", "set_id", *PARITY, "wide", "prefix", "prefix2", "prefix3"])
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(describe, _FEATURES)
 
@@ -111,7 +117,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, per
     """The candidates `a, b` (set ids) that share prefixes under the other orders and are similar by their texts."""
     pairs = write_table(pairs, "candidates")
     ids = write_table(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "candidate-sets")
-    side = sets.select("set_id", "text_key", "prefix2", "prefix3").join(broadcast_if_small(ids), "set_id", "left_semi").dropDuplicates(["set_id"])
+    known = sets.join(broadcast_if_small(ids), "set_id", "left_semi")
+    # First what is narrow: only few candidates are left for the prefixes.
+    side = known.select("set_id", "n", "wide").dropDuplicates(["set_id"])
+    for end in ("a", "b"):
+        pairs = pairs.join(side.select(F.col("set_id").alias(end), F.col("n").alias(f"{end}_n"), F.col("wide").alias(f"{end}_wide")), end)
+    differ = F.zip_with("a_wide", "b_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.aggregate(differ, F.lit(0), lambda total, bits: total + bits)
+    pairs = pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+    side = known.select("set_id", "text_key", "prefix2", "prefix3").dropDuplicates(["set_id"])
     for end in ("a", "b"):
         pairs = pairs.join(side.select(F.col("set_id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in side.columns[1:])), end)
     pairs = pairs.where(F.arrays_overlap("a_prefix2", "b_prefix2") & F.arrays_overlap("a_prefix3", "b_prefix3"))
