@@ -36,7 +36,8 @@ def _follow(spark: SparkSession, store: str) -> DataFrame:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS_DB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "200")
-    # RocksDB sets aside disk for a whole write buffer in every partition.
+    # RocksDB would set aside disk for its log and manifest in every partition, however little that holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB", "4")
     landed = session.readStream.schema(spark.read.parquet(f"{store}/fingerprints").schema).parquet(f"{store}/fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *_PLACE)).alias("stays")
