@@ -22,7 +22,8 @@ _PLACE = ["file", "row"]
 
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null reads as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    # Matches no single space, which most runs are.
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
 def _located(docs: DataFrame) -> DataFrame:
