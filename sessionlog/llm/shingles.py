@@ -15,6 +15,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = _RANDOM.integers(1, 2**63, size=256, dtype=np.uint64)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_BLOCK = 1 << 16
+_CHARACTERS = 1 << 22
 _PLACE = _RANDOM.integers(1, 2**63, size=64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -38,15 +40,32 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     first = np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)]))
     if not len(starts):
         return np.empty(0, dtype=np.uint64), first
-    begin = np.cumsum(lengths) - lengths
-    offset = np.arange(lengths.sum()) - np.repeat(begin, lengths)
     powers = np.multiply.accumulate(np.full(lengths.max(), _BASE, dtype=np.uint64))
-    sums = np.add.reduceat(_BYTE[data[inside]] * powers[offset], begin)
+    sums = np.empty(len(starts), dtype=np.uint64)
+    # In blocks, as every byte takes dozens of bytes of memory here.
+    for i in range(0, len(starts), _BLOCK):
+        sizes, span = lengths[i : i + _BLOCK], slice(starts[i], ends[min(i + _BLOCK, len(ends)) - 1])
+        begin = np.cumsum(sizes) - sizes
+        offset = np.arange(sizes.sum()) - np.repeat(begin, sizes)
+        sums[i : i + _BLOCK] = np.add.reduceat(_BYTE[data[span][inside[span]]] * powers[offset], begin)
     return mix(sums + lengths.astype(np.uint64)), first
 
 
 def shingle_hashes(texts: list[str | None], width: int) -> list[np.ndarray]:
-    """Sorted distinct shingle fingerprints of each text; none for a text without words."""
+    """Sorted distinct shingle fingerprints of each text; none for a text without words.
+
+    Takes a few million characters at a time, so memory hardly depends on the number of texts.
+    """
+    sets, begin, size = [], 0, 0
+    for end, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= _CHARACTERS or end == len(texts):
+            sets += _shingle_sets(texts[begin:end], width)
+            begin, size = end, 0
+    return sets
+
+
+def _shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     words, first = word_hashes(texts)
     count = max(0, len(words) - width + 1)
     rolled = np.zeros(count, dtype=np.uint64)
