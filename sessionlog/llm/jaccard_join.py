@@ -20,7 +20,6 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,15 +132,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, per
     needed = pairs.select(F.col("a_text_key").alias("text_key")).union(pairs.select("b_text_key")).distinct().checkpoint()
     texts = write_table(texts.join(broadcast_if_small(needed), "text_key", "left_semi").dropDuplicates(["text_key"]), "candidate-texts")
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for i in range(0, len(left), 500):
-            sets = zip(shingle_hashes(left[i : i + 500].tolist(), width), shingle_hashes(right[i : i + 500].tolist(), width), strict=True)
-            for a, b in sets:
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                out.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        return pd.Series(out, dtype=bool)
+    # Row by row: Spark hands these over in small batches, whereas an Arrow batch of long texts can fill a worker's memory.
+    @F.udf("boolean", useArrow=False)
+    def similar(left: str, right: str) -> bool:
+        a, b = shingle_hashes([left, right], width)
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * shared >= percent * (len(a) + len(b) - shared)
 
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("text_key").alias(f"{end}_text_key"), F.col("text").alias(f"{end}_text")), f"{end}_text_key")
