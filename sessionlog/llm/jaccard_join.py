@@ -156,8 +156,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sets = every.where("n > 0")
     slim = write_table(sets.select("set_id", "n", *PARITY).dropDuplicates(["set_id"]), "shingle-sets")
 
-    # Equal sets meet in a bucket too, so it needs two different ones. Its leader is the least after a scrambling by the shingle.
+    # Most shingles stand in one text only. Those go first, by their counts, which take little room in the shuffle.
     places = sets.select("set_id", F.explode("prefix").alias("shingle"))
+    shared = places.groupBy("shingle").agg(F.count("*").alias("places")).where("places > 1").select("shingle")
+    places = write_table(places.join(shared, "shingle", "left_semi"), "shared-shingles")
+    # Equal sets meet in a bucket too, so it needs two different ones. Its leader is the least after a scrambling by the shingle.
     scrambled = F.col("set_id").bitwiseXOR(F.col("shingle"))
     buckets = places.groupBy("shingle").agg(F.min(scrambled).alias("leader"), F.max(scrambled).alias("last")).where("leader != last")
     members = places.join(buckets, "shingle").select("shingle", "set_id", F.col("leader").bitwiseXOR(F.col("shingle")).alias("leader")).distinct()
