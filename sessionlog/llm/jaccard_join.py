@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlog.llm.links import broadcast_if_small, connected_components
+from sessionlog.llm.links import broadcast_if_small, connected_components, shuffles_freed
 from sessionlog.llm.shingles import mix, shingle_hashes
 from sessionlog.plans.storage import write_table
 
@@ -130,7 +130,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, per
     pairs = pairs.where(F.arrays_overlap("a_prefix2", "b_prefix2") & F.arrays_overlap("a_prefix3", "b_prefix3"))
     pairs = write_table(pairs.select("a", "b", "a_text_key", "b_text_key"), "filtered-candidates")
     needed = pairs.select(F.col("a_text_key").alias("text_key")).union(pairs.select("b_text_key")).distinct().checkpoint()
-    texts = write_table(texts.join(broadcast_if_small(needed), "text_key", "left_semi").dropDuplicates(["text_key"]), "candidate-texts")
+    # Not written: both joins below read the one shuffle that finds repeated texts.
+    texts = texts.join(broadcast_if_small(needed), "text_key", "left_semi").dropDuplicates(["text_key"])
 
     # Row by row: Spark hands these over in small batches, whereas an Arrow batch of long texts can fill a worker's memory.
     @F.udf("boolean", useArrow=False)
@@ -151,6 +152,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     the text), n_shingles and component_id, the smallest doc_id of the group. A text without words, null
     included, is alone in its group. Rows with equal texts, repeated rows too, share a group.
     """
+    with shuffles_freed(docs.sparkSession):
+        return _similar_groups(docs, width, percent)
+
+
+def _similar_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     every = write_table(set_features(texts, width, percent), "shingle-features")
     sets = every.where("n > 0")

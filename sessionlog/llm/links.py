@@ -1,11 +1,29 @@
-"""Helpers for jobs on links between rows: components of a graph, and joins with a side of checked size."""
+"""Helpers for jobs on links between rows: components of a graph, joins with a side of checked size, and freed shuffles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within it, the shuffle files of each query go when that query ends, not when Spark's driver next collects garbage.
+
+    For work in many steps that writes or checkpoints what later steps read.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """Mark a narrow table for a broadcast join if it has at most `most_rows` rows; else leave the join to Spark.
 
