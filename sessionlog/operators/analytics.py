@@ -165,16 +165,15 @@ def card_field_usage(lines: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(deduped: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Lines first received more than a day after the time they record (read as UTC)."""
-    timed = parsed.where(F.col("event_time").isNotNull()).select("file_no", "line_no", "event_time")
-    joined = timed.join(deduped.select("file_no", "line_no", "first_received_at"), on=["file_no", "line_no"])
+def late_arrivals(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``first_received_at`` more than a day after the time they record (read as UTC)."""
+    timed = parsed.where(F.col("event_time").isNotNull())
     et = F.col("event_time")
     event_micros = (
         F.unix_date(F.to_date(et)).cast("long") * 86_400 + F.hour(et) * 3600 + F.minute(et) * 60 + F.second(et)
     ) * 1_000_000
     delay = F.unix_micros("first_received_at") - event_micros
-    return joined.where(delay > 86_400 * 1_000_000).select(
+    return timed.where(delay > 86_400 * 1_000_000).select(
         "file_no", "line_no", "event_time", "first_received_at",
         F.floor(delay / F.lit(1_000_000)).cast("long").alias("delay_seconds"),
     )

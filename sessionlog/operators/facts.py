@@ -31,6 +31,9 @@ LINE_FACT_COLUMNS = ["file_no", "line_no", "pos", *FACT_COLUMNS]
 # own in joins and window partitions without null-safe comparisons.
 _NO_DATE = -(2**63)
 
+# Most calendar days that are broadcast, about 270 years.
+_MOST_DATES = 100_000
+
 
 def explode_documents(df: DataFrame) -> DataFrame:
     """One row per ``document_ids`` element with its 0-based ``pos``.
@@ -92,17 +95,20 @@ def gate_dates(parsed: DataFrame) -> DataFrame:
 
     Order is global by (file_no, line_no). Nothing is filled from other lines.
     The first open of each date is found with one aggregate (one row per date,
-    merged map-side) and joined back on the date; adaptive execution
-    broadcasts it when it is small and splits skewed dates otherwise. Undated
-    lines get a join key that spreads them over all tasks and matches no date,
-    so the NULL group never lands in a single task.
+    merged map-side), counted and broadcast. Should bad data ever give more
+    dates than :data:`_MOST_DATES`, it is a shuffle join; undated lines then have
+    a join key that spreads them over all tasks and matches no date, so the NULL
+    group never lands in a single task.
     """
     first_open = (
         parsed.where(F.col("is_doc_open") & F.col("opening_date").isNotNull())
         .groupBy(F.unix_date("opening_date").cast("long").alias("_jk"))
         .agg(F.min(F.struct("file_no", "line_no")).alias("_first_open"))
         .withColumn("_jt", F.lit(0))
+        .checkpoint()
     )
+    if first_open.count() <= _MOST_DATES:
+        first_open = F.broadcast(first_open)
     dated = F.col("opening_date").isNotNull()
     keyed = parsed.select(
         "*",

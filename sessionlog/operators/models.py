@@ -12,12 +12,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlog.functions import columns as C
 from sessionlog.operators.searches import is_result_line
 
+log = logging.getLogger(__name__)
+
 # --- impressions ---------------------------------------------------------------
 
 
@@ -26,13 +30,16 @@ def impressions(spans: DataFrame) -> DataFrame:
 
     ``spans`` are parsed lines with ``search_line_no`` (see
     :func:`~sessionlog.operators.searches.assign_spans`). A shown document
-    counts as opened when an open line of the same span lists it. Search
-    context is the search line's own type and query text.
+    counts as opened when an open line of the same span lists it. The query is
+    the span's latest text: a card search has it on the field lines after its
+    header. Searches without any text are left out, as they share no query.
     """
     owned = spans.where(F.col("search_line_no").isNotNull())
-    searches = owned.where(F.col("line_no") == F.col("search_line_no")).select(
-        "file_no", "search_line_no", "search_type", "search_query"
-    )
+    texts = owned.where(F.col("search_query").isNotNull())
+    searches = texts.groupBy("file_no", "search_line_no").agg(
+        F.max("search_type").alias("search_type"),
+        F.max_by("search_query", F.when(~C.is_blank("search_query"), F.col("line_no"))).alias("search_query"),
+    ).where(F.col("search_query").isNotNull())
     shown = owned.where((F.col("line_no") != F.col("search_line_no")) & is_result_line()).select(
         "file_no", "search_line_no", "line_no",
         F.posexplode(C.nonempty_ids()).alias("_pos", "document_id"),
@@ -98,15 +105,19 @@ def open_likelihood(imps: DataFrame, num_features: int = 1 << 18, max_iter: int
 # --- position-based click model -------------------------------------------------------
 
 
-def position_based_relevance(imps: DataFrame, iterations: int = 20, prior: float = 0.5) -> DataFrame:
+def position_based_relevance(
+    imps: DataFrame, iterations: int = 100, prior: float = 0.5, tolerance: float = 1e-5
+) -> DataFrame:
     """Relevance of each (query, document) corrected for position bias.
 
     Fits P(open | query, doc, position) = examine(position) * relevance(query,
     doc) by expectation-maximisation. Impressions are first aggregated to
     counts per (query, document, position, opened), so each round is a join
     of that table with the two parameter tables and two aggregates; rounds
-    are checkpointed. Returns ``search_query, document_id, impressions,
-    opens, relevance``.
+    are checkpointed. It ends when a round improves the log-likelihood of an
+    impression by less than ``tolerance``, and warns if ``iterations`` rounds do
+    not get there. Returns ``search_query, document_id, impressions, opens,
+    relevance``.
     """
     counts = (
         imps.groupBy("search_query", "document_id", "position")
@@ -115,6 +126,7 @@ def position_based_relevance(imps: DataFrame, iterations: int = 20, prior: float
     )
     gamma = counts.select("search_query", "document_id").distinct().withColumn("gamma", F.lit(prior))
     theta = counts.select("position").distinct().withColumn("theta", F.lit(prior))
+    fit = None
     for _ in range(iterations):
         joined = counts.join(gamma, on=["search_query", "document_id"]).join(theta, on="position")
         miss = F.lit(1.0) - F.col("theta") * F.col("gamma")
@@ -123,10 +135,16 @@ def position_based_relevance(imps: DataFrame, iterations: int = 20, prior: float
         step = joined.select(
             "search_query", "document_id", "position", "n",
             examined.alias("_e"), relevant.alias("_r"),
+            (F.col("k") * F.log(1 - miss) + (F.col("n") - F.col("k")) * F.log(miss)).alias("_fit"),
         ).checkpoint()
         theta = step.groupBy("position").agg((F.sum("_e") / F.sum("n")).alias("theta"))
         gamma = step.groupBy("search_query", "document_id").agg((F.sum("_r") / F.sum("n")).alias("gamma"))
         gamma, theta = gamma.checkpoint(), theta.checkpoint()
+        before, fit = fit, step.agg(F.sum("_fit") / F.sum("n")).first()[0]
+        if fit is None or (before is not None and fit - before < tolerance):
+            break
+    else:
+        log.warning("the click model still improved after %d rounds", iterations)
     totals = counts.groupBy("search_query", "document_id").agg(
         F.sum("n").alias("impressions"), F.sum("k").cast("long").alias("opens")
     )
@@ -160,9 +178,10 @@ def intent_key(query: str | Column) -> Column:
 def query_intents(searches: DataFrame) -> DataFrame:
     """Group searched query texts by intent key.
 
-    ``searches`` has one row per search with ``search_query``. Returns one
-    row per distinct non-blank text: ``search_query, intent, intent_label,
-    searches`` where ``intent_label`` is the intent's most searched text.
+    ``searches`` has one row per text searched for, as ``search_query``: a quick
+    search has one, a card search one for each field. Returns one row per
+    distinct non-blank text: ``search_query, intent, intent_label, searches``
+    where ``intent_label`` is the intent's most searched text.
     """
     texts = (
         searches.where(~C.is_blank("search_query"))

@@ -6,7 +6,6 @@ holds more than one sketch per group, whatever the data size.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,54 +27,21 @@ def approx_distinct_per_group(df: DataFrame, group: str, column: str, name: str)
     return df.groupBy(group).agg(F.coalesce(approx_distinct(column), F.lit(0)).cast("long").alias(name))
 
 
-def _summaries(counters: int):
-    """Per-task Misra-Gries summary; self-contained so executors need no package import."""
-
-    def summarize(batches):
-        def truncate(counts):
-            # Subtract the (k+1)-th largest count and keep what stays positive.
-            if len(counts) <= counters:
-                return counts
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            reduced = counts - cut
-            return reduced[reduced > 0]
-
-        counts = None
-        for batch in batches:
-            part = batch["key"].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = truncate(counts)
-        if counts is not None and len(counts):
-            counts = truncate(counts)
-            yield pd.DataFrame({"key": counts.index.astype(object), "count": counts.values.astype("int64")})
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
     """Values with at least a ``support`` share of rows, with approximate counts.
 
-    Each task keeps a Misra-Gries summary of about ``2/error`` counters over
-    its rows (vectorised per Arrow batch), so memory is bounded whatever the
-    number of distinct values. Summaries are merged by adding counters, which
-    undercounts any value by at most ``error/2`` times the row count.
-    Values whose estimate reaches ``support - error/2`` of the rows are
-    returned: every value with the full support is included, and none with
-    less than ``support - error/2``. Columns: ``column``, ``approx_count``.
+    One aggregate keeps a frequent-items sketch, whose size depends on ``error``
+    only, and counts the rows. Its counts are off by less than ``error/2`` times
+    the row count, and values whose count reaches ``support - error/2`` of the
+    rows are returned: every value with the full support is included, and none
+    with less than ``support - error``. Columns: ``column``, ``approx_count``.
     NULL values are not counted as values but do count as rows.
     """
-    counters = int(2 / error) + 1
-    total = df.count()
-    keyed = df.select(F.col(column).alias("key")).where(F.col("key").isNotNull())
-    merged = (
-        keyed.mapInPandas(_summaries(counters), schema="key string, count long")
-        .groupBy("key")
-        .agg(F.sum("count").alias("approx_count"))
-    )
-    threshold = (support - error / 2) * total
-    return merged.where(F.col("approx_count") >= F.lit(threshold)).select(
-        F.col("key").alias(column), F.col("approx_count").cast("long").alias("approx_count")
+    most = int(1 / (support - error)) + 1
+    top = F.expr(f"approx_top_k(`{column}`, {most}, {max(most, int(10 / error))}) FILTER (WHERE `{column}` IS NOT NULL)")
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("total")).select(F.explode("top").alias("top"), "total")
+    return found.where(F.col("top.count") >= (support - error / 2) * F.col("total")).select(
+        F.col("top.item").alias(column), F.col("top.count").alias("approx_count")
     )
 
 

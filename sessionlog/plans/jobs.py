@@ -23,7 +23,7 @@ from sessionlog.operators import reports as R
 from sessionlog.operators import searches as S
 from sessionlog.operators import sketches as K
 from sessionlog.operators.graph import document_components
-from sessionlog.operators.parse import PARSED_COLUMNS
+from sessionlog.operators.parse import PARSED_COLUMNS, parse_lines
 from sessionlog.plans.pipeline import LogPipeline
 from sessionlog.plans.storage import write_table
 from sessionlog.sources import session_files as SF
@@ -226,12 +226,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One activity summary per session, from every distinct line."""
-    from sessionlog.operators.parse import parse_lines
+    return _summaries(_lines(spark, tables_dir))
 
-    parsed_all = parse_lines(_lines(spark, tables_dir), drop_zero_field=False, keep=("log",)).withColumn(
-        "zero_field", C.is_zero_field("log")
-    )
-    return A.session_summaries(parsed_all)
+
+def _summaries(lines: DataFrame) -> DataFrame:
+    parsed_all = parse_lines(lines, drop_zero_field=False, keep=("log",))
+    return A.session_summaries(parsed_all.withColumn("zero_field", C.is_zero_field("log")))
 
 
 def search_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,8 +352,8 @@ def card_field_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines first received more than a day after the time they record."""
-    deduped = dedup_log_lines(spark, tables_dir)
-    return A.late_arrivals(deduped, log_pipeline(spark, tables_dir).parsed)
+    lines = dedup_lines(read_log_lines(spark, tables_dir))
+    return A.late_arrivals(parse_lines(lines, keep=("first_received_at",)))
 
 
 # Estimates -------------------------------------------------------------------
@@ -400,17 +400,16 @@ def click_model_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def query_intent_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Searched query texts grouped by a spelling- and script-insensitive intent key."""
-    parsed = log_pipeline(spark, tables_dir).parsed
-    return M.query_intents(parsed.where(S.is_search()))
+    """Searched texts, card fields included, grouped by a spelling- and script-insensitive intent key."""
+    return M.query_intents(parse_lines(_lines(spark, tables_dir)))
 
 
 def robot_session_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions scored and flagged as automated clients by robust outlier scores."""
-    summaries = session_summaries(spark, tables_dir)
-    parsed = log_pipeline(spark, tables_dir).parsed
+    lines = write_table(_lines(spark, tables_dir), "log_lines")
+    summaries = _summaries(lines)
     queries = (
-        parsed.where(S.is_search())
+        parse_lines(lines).where(S.is_search())
         .groupBy("file_no")
         .agg(F.count_distinct("search_query").alias("distinct_queries"))
     )
@@ -445,11 +444,11 @@ def ingest_files(files: DataFrame) -> FileIngest:
     quarantined files are logged as the run's totals. The
     quarantined files themselves are a DataFrame, never collected.
     """
-    classified = write_table(SF.classify_files(files), "session_files_classified")
+    classified = write_table(SF.classify_files(files).drop("content"), "session_files_classified")
     lines = write_table(SF.file_lines(classified), "file_lines")
     quarantined = SF.quarantined_files(classified)
-    line_count = lines.count()
-    log.info("ingested %d lines; %d files quarantined", line_count, quarantined.count())
+    line_count, rejected = lines.count(), quarantined.count()
+    log.log(logging.WARNING if rejected else logging.INFO, "ingested %d lines; %d files quarantined", line_count, rejected)
     return FileIngest(lines, quarantined, SF.file_inventory(classified), line_count)
 
 
@@ -475,24 +474,35 @@ def session_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SF.file_inventory(SF.classify_files(SF.read_session_files(spark, tables_dir)))
 
 
-def file_reports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both main reports from raw session files, over one fact build.
+@dataclass
+class FileReports:
+    """Both main reports over one fact build, and what the ingest took in and rejected."""
 
-    Returns (card-search hit count, 50 busiest document-day groups).
-    """
-    ingest = ingest_files(SF.read_session_files(spark, tables_dir))
+    card_search_hits: DataFrame
+    top_daily_documents: DataFrame
+    ingest: FileIngest
+
+
+def file_reports(files: DataFrame) -> FileReports:
+    """The main reports from a listing of raw session files."""
+    ingest = ingest_files(files)
     clean = LogPipeline(ingest.lines).clean_by_date
-    return R.count_search_hits(clean), R.top_documents(R.daily_document_counts(clean))
+    return FileReports(R.count_search_hits(clean), R.top_documents(R.daily_document_counts(clean)), ingest)
+
+
+def folder_reports(spark: SparkSession, folder: str) -> FileReports:
+    """The main reports straight from a folder of session files."""
+    return file_reports(SF.read_session_folder(spark, folder))
 
 
 def card_search_hits_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main report computed from raw session files."""
-    return file_reports(spark, tables_dir)[0]
+    return file_reports(SF.read_session_files(spark, tables_dir)).card_search_hits
 
 
 def top_daily_documents_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 busiest date-scope document-day groups computed from raw session files."""
-    return file_reports(spark, tables_dir)[1]
+    return file_reports(SF.read_session_files(spark, tables_dir)).top_daily_documents
 
 
 # Incremental loads -----------------------------------------------------------
@@ -525,5 +535,5 @@ def merge_daily_document_counts(
 
 def session_search_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of a session's first event, how far sessions got in the search funnel."""
-    pipe = log_pipeline(spark, tables_dir)
-    return A.session_search_funnel(session_summaries(spark, tables_dir), pipe.outcomes)
+    lines = write_table(_lines(spark, tables_dir), "log_lines")
+    return A.session_search_funnel(_summaries(lines), LogPipeline(lines).outcomes)

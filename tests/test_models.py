@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sessionlog.operators import models as M
 from sessionlog.plans import jobs
+from sessionlog.plans.pipeline import LogPipeline
+from tests.fixtures import golden_lines
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +47,7 @@ def test_position_model_matches_brute_force(spark):
                             ("q", "B_1", 2, 60, 9), ("r", "A_1", 2, 20, 10)]:
         rows += [(q, d, pos, 1.0)] * k + [(q, d, pos, 0.0)] * (n - k)
     imps = spark.createDataFrame(rows, "search_query string, document_id string, position long, opened double")
-    got = {(r.search_query, r.document_id): r.relevance for r in M.position_based_relevance(imps, 15).collect()}
+    got = {(r.search_query, r.document_id): r.relevance for r in M.position_based_relevance(imps, 15, tolerance=-1.0).collect()}
 
     theta = {p: 0.5 for p in (1, 2, 3)}
     gamma = {k: 0.5 for k in got}
@@ -76,10 +78,24 @@ def test_intent_key_ignores_script_case_and_order(spark):
     assert keys[3] == "nalog"
 
 
+def test_impressions_of_card_searches_have_the_field_text(spark):
+    quick, card = "быстрый поиск", "поиск по карточке"
+    rows = M.impressions(LogPipeline(golden_lines(spark)).spans).collect()
+    got = {(r.file_no, r.line_no, r.position): (r.document_id, r.search_type, r.search_query, r.opened) for r in rows}
+    assert got == {
+        (1, 2, 1): ("LAW_1", quick, "налог", 1.0), (1, 2, 2): ("ACC_45616", quick, "налог", 0.0),
+        (1, 8, 1): ("ACC_45616", card, "lease", 1.0), (1, 8, 2): ("LAW_2", card, "lease", 0.0),
+        (1, 8, 3): ("ACC_45616", card, "lease", 1.0),
+        (1, 11, 1): ("LAW_3", quick, "vat", 1.0), (1, 11, 2): ("ACC_45616", quick, "vat", 0.0),
+        (2, 7, 1): ("LAW_2", quick, "rent", 1.0),
+        (10, 4, 1): ("ACC_45616", card, "audit", 0.0), (10, 4, 2): ("ACC_45616", card, "audit", 0.0),
+    }
+
+
 def test_query_intents_cover_every_text(spark, tables):
     clusters = jobs.query_intent_clusters(spark, tables)
-    counts = jobs.query_search_counts(spark, tables)
-    texts = {r.search_query for r in counts.select("search_query").collect()}
+    parsed = jobs.parse_log_lines(spark, tables).select("search_query").distinct().collect()
+    texts = {r.search_query for r in parsed if (r.search_query or "").strip(" ")}
     assert {r.search_query for r in clusters.collect()} == texts
     assert clusters.groupBy("search_query").count().where(F.col("count") > 1).count() == 0
 
