@@ -9,6 +9,7 @@ for each n-gram.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,24 +48,28 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray, dim: int = 4, steps
     """
     toxic = np.asarray(toxic, dtype=np.int64)
     size = len(SIZES) * BUCKETS
-    docs, grams, shares = [], [], []
-    for part in slices(texts, most_chars=500_000):
-        words = Words(texts[part])
-        word, feature = words.features()
-        doc = np.searchsorted(words.first, word, side="right") - 1
-        pair, count = np.unique(doc * size + feature, return_counts=True)
-        doc = pair // size
-        docs.append((doc + part.start).astype(np.int32))
-        grams.append((pair % size).astype(np.int32))
-        shares.append((GAIN * count / np.bincount(doc, weights=count)[doc]).astype(np.float32))
-    doc, gram, share = np.concatenate(docs), np.concatenate(grams), np.concatenate(shares)
+
+    def bags() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each text's n-grams with their shares, a part of the texts at a time: all of them would fill the memory."""
+        for part in slices(texts, most_chars=500_000):
+            words = Words(texts[part])
+            word, feature = words.features()
+            doc = np.searchsorted(words.first, word, side="right") - 1
+            pair, count = np.unique(doc * size + feature, return_counts=True)
+            doc = pair // size
+            yield doc + part.start, pair % size, (GAIN * count / np.bincount(doc, weights=count)[doc]).astype(np.float32)
+
+    held, held_toxic = np.zeros(size), np.zeros(size)
+    for doc, gram, _ in bags():
+        held += np.bincount(gram, minlength=size)
+        held_toxic += np.bincount(gram, weights=toxic[doc], minlength=size)
     prior = toxic.mean()
-    held = np.bincount(gram, minlength=size)
     spread = np.sqrt(np.maximum(held * prior * (1 - prior) * (1 - held / len(texts)), 1e-9))
-    z = (np.bincount(gram, weights=toxic[doc], minlength=size) - held * prior) / spread
+    z = (held_toxic - held * prior) / spread
     telling = (held >= least_texts) & (np.abs(z) > least_z)
-    used, keep = np.flatnonzero(telling), telling[gram]
-    doc, gram, share = doc[keep], np.searchsorted(used, gram[keep]), share[keep]
+    used = np.flatnonzero(telling)
+    kept = [(doc[telling[gram]], np.searchsorted(used, gram[telling[gram]]), share[telling[gram]]) for doc, gram, share in bags()]
+    doc, gram, share = (np.concatenate(column) for column in zip(*kept, strict=True))
 
     random = np.random.Generator(np.random.PCG64(1))
     values = {
