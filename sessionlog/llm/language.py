@@ -148,13 +148,15 @@ def fit_language(texts: list[str | None], langs: list[str], steps: int = 30, rat
 
 
 def train_language(labelled: DataFrame, rows_each: int = 100) -> LanguageModel | None:
-    """Train from `text` and `lang` of at most `rows_each` rows of each language, drawn by a hash of the text.
+    """Train from `text` and `lang` of at most `rows_each` different texts of each language, drawn by a hash of the text.
 
     Rows without text or language are ignored; None if there are none.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text", F.lit(5)).alias("draw"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    rows = rows.withColumn("rank", rank).where(F.col("rank") <= rows_each).select("text", "lang").orderBy("lang", "text").toPandas()
+    # Copies of a text would crowd out others, so hashes are drawn first, each once.
+    drawn = rows.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= rows_each).drop("rank")
+    rows = rows.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"]).select("text", "lang").orderBy("lang", "text").toPandas()
     return None if rows.empty else fit_language(rows["text"].tolist(), rows["lang"].tolist())
 
 

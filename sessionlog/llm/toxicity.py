@@ -102,12 +102,14 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray, dim: int = 4, steps
 
 
 def train_toxicity(labelled: DataFrame, max_rows: int = 4000) -> ToxicityModel:
-    """Train from `text` and `toxic` (0 or 1) of at most `max_rows` rows, drawn by a hash of the text.
+    """Train from `text` and `toxic` (0 or 1) of at most `max_rows` different rows, drawn by a hash of the text.
 
     Rows without a label are ignored. Without any labelled row every text scores one half.
     """
-    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.orderBy(F.xxhash64("text", F.lit(11)), "toxic").limit(max_rows).toPandas()
+    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text", F.lit(11)).alias("draw"))
+    # Copies of a text would crowd out others, so hashes are drawn first, each once.
+    drawn = rows.select("draw", "toxic").distinct().orderBy("draw", "toxic").limit(max_rows)
+    rows = rows.join(F.broadcast(drawn), ["draw", "toxic"]).dropDuplicates(["draw", "toxic"]).toPandas().sort_values(["draw", "toxic"])
     if rows.empty:
         return ToxicityModel(np.zeros((len(SIZES), BUCKETS), dtype=np.float32), 0.0)
     return fit_toxicity(rows["text"].tolist(), rows["toxic"].to_numpy())

@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 import corpus_pipeline
+from sessionlog.llm import language, toxicity
 from sessionlog.llm.decontamination import benchmark_coverage, tiled
 from sessionlog.llm.language import fit_language, forward_backward
 from sessionlog.llm.packing import SIZES, pack, pack_documents
@@ -52,6 +53,17 @@ def test_language_of_unseen_texts():
     assert names == ["aa", "bb", "und", "und", "aa"] and (shares[:2] > 0.9).all() and shares[2] == 0
 
 
+def test_copies_do_not_crowd_out_training_texts(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda texts, toxic: samples.append(sorted(texts)))
+    monkeypatch.setattr(language, "fit_language", lambda texts, langs: samples.append(sorted(texts)))
+    texts = [f"text {i}" for i in range(10)]
+    rows = spark.createDataFrame([(text, 0, "aa") for text in texts for _ in range(20)], "text string, toxic int, lang string")
+    toxicity.train_toxicity(rows, max_rows=10)
+    language.train_language(rows, rows_each=10)
+    assert samples == [texts, texts]
+
+
 def test_tiles_cover_moved_passages(spark):
     item = "a b c d e f g h i j k l".split()
     hashes = lambda words: word_hashes([" ".join(words)])[0]
