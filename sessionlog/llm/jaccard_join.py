@@ -31,26 +31,60 @@ from sessionlog.plans.storage import write_table
 PARITY = [f"parity{i}" for i in range(8)]
 #: Parity bits of long texts' sets, which differ in more places than the first 512 bits can tell.
 WIDE_BITS = 2048
+#: Shingles that a task counts before it passes them on.
+_COUNTED = 1 << 22
 _FEATURES = "doc_id long, text_key long, n int, set_id long, " + ", ".join(f"{p} long" for p in PARITY) + ", wide array<long>, prefix array<long>, prefix2 array<int>, prefix3 array<int>"
 
 
-def frequent_shingles(docs: DataFrame, width: int, most: int = 65_536) -> np.ndarray:
-    """The very frequent shingles of the corpus, sorted, the most frequent last.
+def frequent_shingles(docs: DataFrame, width: int, least: int = 100, most: int = 1 << 20) -> np.ndarray:
+    """The shingles of `least` documents or more, sorted, the most frequent last; if they are over `most`, the most frequent.
 
-    Each task counts all its texts and passes on the shingles of at least 3 and half a per cent of them.
+    Every shingle of the corpus is counted. So that a rare one costs little, tasks pass them on in sorted blocks,
+    by their first 16 bits, not in rows of their own.
     """
 
+    def block(sets: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(sets), return_counts=True)
+        counts = counts.astype(np.uint32)
+        blocks, begin = np.unique((values >> np.uint64(48)).astype(np.int32), return_index=True)
+        spans = list(zip(begin, [*begin[1:], len(values)], strict=True))
+        columns = [pa.array([part[i:j].tobytes() for i, j in spans], pa.binary()) for part in (values, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(blocks), *columns], ["block", "shingles", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 1000):
+                new = shingle_hashes(batch.column(0).slice(begin, 1000).to_pylist(), width)
+                sets += new
+                size += sum(map(len, new))
+                if size >= _COUNTED:
+                    yield block(sets)
+                    sets, size = [], 0
+        if size:
+            yield block(sets)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+
+        def often(chosen: np.ndarray) -> pa.RecordBatch:
+            chosen = chosen & (counts >= least)
+            return pa.RecordBatch.from_arrays([pa.array(values[chosen].view(np.int64)), pa.array(counts[chosen])], ["shingle", "n"])
+
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            sets = [s for i in range(0, len(texts), 1000) for s in shingle_hashes(texts[i : i + 1000], width)]
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(3, len(texts) / 200)
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
-
-    tallies = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = tallies.orderBy(F.desc("n"), "shingle").limit(most).collect()
-    return np.array([row.shingle for row in reversed(top)], dtype=np.int64).view(np.uint64)
+            more, n = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=t) for i, t in ((1, np.uint64), (2, np.uint32)))
+            values, place = np.unique(np.concatenate([values, more]), return_inverse=True)
+            counts = np.bincount(place, weights=np.concatenate([counts, n])).astype(np.int64)
+            # Blocks come in order; only the last one can go on in the next batch.
+            last = values >> np.uint64(48) == values[-1:] >> np.uint64(48)
+            yield often(~last)
+            values, counts = values[last], counts[last]
+        yield often(np.ones(len(values), dtype=bool))
+
+    blocks = docs.select("text").mapInArrow(count, "block int, shingles binary, counts binary")
+    tallies = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(total, "shingle long, n long")
+    top = tallies.orderBy(F.desc("n"), "shingle").limit(most).toArrow()
+    return top.column("shingle").to_numpy()[::-1].view(np.uint64)
 
 
 def set_features(docs: DataFrame, width: int, percent: int) -> DataFrame:

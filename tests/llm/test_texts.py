@@ -13,9 +13,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sessionlog.llm.jaccard_join import similar_groups
+from sessionlog.llm.jaccard_join import frequent_shingles, similar_groups
 from sessionlog.llm.licence_scan import find_licences
 from sessionlog.llm.secret_scan import find_secrets, trigram_query
+from sessionlog.llm.shingles import shingle_hashes
 from sessionlog.llm.stream_dedup import deduplicate
 from sessionlog.llm.token_files import BLOCK, decode_ids, encode_ids, read_token_files, write_token_files
 from sessionlog.llm.tokens import frequent_pre_tokens, token_count
@@ -70,6 +71,13 @@ def test_similar_groups_equal_all_pairs(docs, width, percent):
     assert sorted(key((r.doc_id, r.n_shingles, r.component_id)) for r in got) == want
 
 
+def test_frequent_shingles_are_counted_over_all_tasks(spark):
+    texts = [f"own{i} word{i} common passage" for i in range(160)] + [f"second pair{i}" for i in range(90)] + ["other pair"] * 120
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").repartition(125)
+    want = [shingle_hashes([text], 2)[0][0] for text in ("other pair", "common passage")]
+    assert frequent_shingles(docs, 2).tolist() == want
+
+
 def test_similar_groups_of_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_groups(empty).count() == 0
