@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlog.llm.decontamination import benchmark_coverage
+from sessionlog.llm.decontamination import EVIDENCE, benchmark_coverage
 from sessionlog.llm.jaccard_join import similar_groups
 from sessionlog.llm.jobs import packed
 from sessionlog.llm.links import broadcast_if_small
@@ -47,8 +47,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that cover less than half of every benchmark item."""
-    leaks = benchmark_coverage(docs, read_table(spark, tables_dir, "benchmark")).where("coverage >= 0.5")
+    """Documents that cover less than half of every benchmark item, where short items count as `EVIDENCE` words."""
+    leaks = benchmark_coverage(docs, read_table(spark, tables_dir, "benchmark"), least_length=EVIDENCE).where("coverage >= 0.5")
     return _without(docs, leaks.distinct(), text_key=F.xxhash64("text"))
 
 

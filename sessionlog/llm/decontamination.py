@@ -4,6 +4,10 @@ A document and a benchmark item that share a seed (a run of `seed` words) are co
 run of words they share is marked in both, then the longest of what is left, and so on down to the seed's
 length. Marked words count once, and tiles may come in any order, so a passage whose sentences were moved
 still covers the item. The document is contaminated if the tiles cover enough of some item.
+
+A few words in common are no evidence, even if they are a whole item: clean documents have them too. To decide on
+documents, items shorter than `EVIDENCE` words are therefore measured as if they had so many. Half of that is 8 words:
+an item of 8 to 14 words needs 8 of them in the document, and a shorter one never condemns it.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from sessionlog.llm.shingles import mix, word_hashes
 
 _BASE = np.uint64(0xD1342543DE82EF95)
 _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
+#: Length in words from which half an item is evidence enough.
+EVIDENCE = 15
 _RESULT = "doc_id long, text_key long, item_id long, coverage double"
 
 
@@ -54,9 +60,9 @@ def tiled(item: np.ndarray, text: np.ndarray, least: int) -> int:
 class BenchmarkIndex:
     """The words of some benchmark items, and the items in which each seed stands."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], seed: int) -> None:
+    def __init__(self, ids: list[int], texts: list[str | None], seed: int, least_length: int = 1) -> None:
         words, first = word_hashes(texts)
-        self.ids, self.seed = ids, seed
+        self.ids, self.seed, self.least_length = ids, seed, least_length
         self.items = [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
         # An item shorter than a seed is its own seed; it is found by a seed of that length.
         self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -93,18 +99,19 @@ class BenchmarkIndex:
                 used = np.unique(pair_at[a:b, None] + np.arange(size))
                 gaps = np.flatnonzero(np.diff(used) > 1) + 1
                 text = np.insert(words[used], gaps, mix(gaps.astype(np.uint64), 5))
-                share = tiled(item, text, size) / len(item)
+                share = tiled(item, text, size) / max(len(item), self.least_length)
                 if share > best[pair_doc[a]][1]:
                     best[pair_doc[a]] = (self.ids[pair_item[a]], share)
         return best
 
 
-def benchmark_coverage(docs: DataFrame, benchmark: DataFrame, seed: int = 5, block_items: int = 20_000) -> DataFrame:
+def benchmark_coverage(docs: DataFrame, benchmark: DataFrame, seed: int = 5, block_items: int = 20_000, least_length: int = 1) -> DataFrame:
     """The best covered benchmark item of each document, as doc_id, text_key (a hash of the text), item_id and coverage.
 
     `benchmark` has `item_id` and `text`. It is taken in blocks of at most `block_items` items, each of which
     meets all documents; so what is broadcast is bounded for a benchmark of any size. One row for each row of
-    `docs`; item_id is null and coverage 0 where nothing is shared, as for empty texts.
+    `docs`; item_id is null and coverage 0 where nothing is shared, as for empty texts. Coverage is the share of the
+    item's words, or of `least_length` words if it has fewer; pass `EVIDENCE` to decide on documents by it.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
@@ -113,7 +120,7 @@ def benchmark_coverage(docs: DataFrame, benchmark: DataFrame, seed: int = 5, blo
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        index = spark.sparkContext.broadcast(BenchmarkIndex([None if i != i else int(i) for i in part["item_id"]], part["text"].tolist(), seed))
+        index = spark.sparkContext.broadcast(BenchmarkIndex([None if i != i else int(i) for i in part["item_id"]], part["text"].tolist(), seed, least_length))
 
         def cover(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

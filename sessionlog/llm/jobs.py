@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlog.llm.decontamination import benchmark_coverage
+from sessionlog.llm.decontamination import EVIDENCE, benchmark_coverage
 from sessionlog.llm.jaccard_join import similar_groups
 from sessionlog.llm.language import language_of, train_language
 from sessionlog.llm.licence_scan import find_licences
@@ -62,8 +62,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every document the benchmark item it covers best, and whether it covers half of it or more."""
-    covered = benchmark_coverage(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    """For every document the benchmark item it covers best, and whether it covers half of it or more.
+
+    Items of fewer than `EVIDENCE` words are measured as if they had so many.
+    """
+    covered = benchmark_coverage(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), least_length=EVIDENCE)
     return covered.drop("text_key").withColumn("contaminated", F.col("coverage") >= 0.5)
 
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 import corpus_pipeline
-from sessionlog.llm import language, toxicity
+from sessionlog.llm import jobs, language, toxicity
 from sessionlog.llm.decontamination import benchmark_coverage, tiled
 from sessionlog.llm.language import fit_language, forward_backward
 from sessionlog.llm.packing import SIZES, pack, pack_documents
@@ -106,3 +106,14 @@ def test_pipeline_filters(spark, tmp_path):
     assert ids(corpus_pipeline.without_near_copies(spark, docs, str(tmp_path))) == ["1", "4", "5", "9", "None"]
     kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
     assert ids(kept) == ["1", "2", "3", "4", "9", "None"] and kept.columns == docs.columns
+
+
+def test_short_benchmark_items_need_more_evidence(spark, tmp_path):
+    items = ["hi there", "one two three four five six seven eight nine ten", " ".join(f"w{i}" for i in range(15))]
+    texts = ["well hi there you", "say one two three four five again", f"so {items[1]} then", f"hi there {items[2][:25]}", f"hi there {items[2][:20]}"]
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    leaks = jobs.benchmark_leaks(spark, str(tmp_path)).where("contaminated").collect()
+    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(2, 1), (3, 2)]
+    kept = corpus_pipeline.without_benchmark(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4]
