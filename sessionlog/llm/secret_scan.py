@@ -3,7 +3,8 @@
 Each pattern gives a Boolean trigram query: alternatives, each with all trigrams that a match must contain. The
 index holds, for each trigram of any query, the texts that contain it. A text is a candidate for a rule if it is in
 the posting lists of all trigrams of one alternative. A rule without mandatory trigrams, such as the one for long
-hexadecimal strings, searches every text.
+hexadecimal strings, searches every text. If its pattern is a run of one character class, texts without a run of
+the least length are passed over first.
 """
 
 from __future__ import annotations
@@ -117,8 +118,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     for order, rule in enumerate(rules):
         if queries[rule.kind]:
             open_ = F.array_contains("kinds", rule.kind)
+        elif re.fullmatch(r"\[[^][\\]+\]\+", rule.pattern):
+            open_ = F.col("text").rlike(f"{rule.pattern[:-1]}{{{rule.least}}}")
         else:
-            open_ = F.col("text").rlike(re.sub(r"\+$", f"{{{rule.least}}}", rule.pattern))
+            open_ = F.lit(True)
         found.append(F.when(open_, _spans(F.col("text"), rule, order)).otherwise(empty))
     names = F.array(*(F.lit(rule.kind) for rule in rules))
     spans = texts.select("doc_id", F.array_sort(F.concat(*found)).alias("spans"))

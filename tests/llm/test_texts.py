@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from sessionlog.llm.jaccard_join import frequent_shingles, similar_groups
 from sessionlog.llm.licence_scan import find_licences
-from sessionlog.llm.secret_scan import find_secrets, trigram_query
+from sessionlog.llm.secret_scan import Rule, find_secrets, trigram_query
 from sessionlog.llm.shingles import shingle_hashes
 from sessionlog.llm.stream_dedup import deduplicate
 from sessionlog.llm.token_files import BLOCK, decode_ids, encode_ids, read_token_files, write_token_files
@@ -144,6 +144,13 @@ def test_secrets_in_made_up_texts(spark):
     assert got == {0: [], 1: [], 2: [("assign", 3, 28)], 3: [], 4: [("hex", 0, 32), ("access", 69, 85)], 5: [], 6: [("assign", 0, 38), ("hex", 6, 38)], 7: [("github", 0, 40)]}
 
 
+def test_least_length_counts_the_whole_match(spark):
+    # The key is made up for the test.
+    docs = spark.createDataFrame([(1, "a k=123456"), (2, "k=12345")], "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.found] for r in find_secrets(docs, (Rule("key", "k=[0-9]+", 8),)).collect()}
+    assert got == {1: [("key", 2, 10)], 2: []}
+
+
 def test_licences_in_made_up_texts(spark):
     texts = [None, "no licence", "x ALL rights\nreserved, all rights reserved", "Code (c) me. Licensed under the Apache License, Version 2.0.", "the apache under version", "CC-BY", "cc é by"]
     rows = {r.doc_id: r for r in find_licences(spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(texts)], SCHEMA)).collect()}
