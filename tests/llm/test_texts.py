@@ -158,3 +158,18 @@ def test_licences_in_made_up_texts(spark):
     assert [rows[i].labels for i in range(7)] == ["", "", "reserved", "apache-2.0", "", "cc-by", ""]
     assert (rows[2].n_base, rows[2].first_word, rows[2].last_word) == (2, 1, 4)
     assert rows[1].first_word is None
+
+
+def test_notices_of_common_licences(spark):
+    notices = {
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Published under CC0 1.0 Universal, a public domain dedication.": "cc0-1.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Text under Creative Commons Attribution 4.0 International": "cc-by",
+        "Text under Creative Commons Attribution-ShareAlike 3.0": "cc-by-sa",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "gpl,lgpl-2.1",
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.": "zlib",
+        "A creative attribution of the commons, free of any fee": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in find_licences(docs).collect()} == dict(enumerate(notices.values()))
