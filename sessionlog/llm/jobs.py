@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,15 @@ from sessionlog.llm.decontamination import EVIDENCE, benchmark_coverage
 from sessionlog.llm.jaccard_join import similar_groups
 from sessionlog.llm.language import language_of, train_language
 from sessionlog.llm.licence_scan import find_licences
+from sessionlog.llm.links import broadcast_if_small
 from sessionlog.llm.packing import pack_documents
 from sessionlog.llm.secret_scan import BASE_RULES, find_secrets
+from sessionlog.llm.simhash import close_fingerprint_groups
 from sessionlog.llm.stream_dedup import deduplicate
 from sessionlog.llm.token_files import read_token_files, write_token_files
 from sessionlog.llm.tokens import frequent_pre_tokens, token_count
 from sessionlog.llm.toxicity import toxicity_score, train_toxicity
+from sessionlog.llm.vector_codes import compress
 from sessionlog.plans.storage import read_table, write_table
 
 
@@ -103,3 +107,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_language(docs.where(_bucket(5) != 0))
     found = docs.select("doc_id", (_bucket(5) == 0).alias("held_out"), language_of(docs, model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and its group: documents connected by fingerprints up to three bits apart."""
+    found = close_fingerprint_groups(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as four codebook numbers, with its error, that of all vectors with its label, and a digest of the codebooks."""
+    codes, books = compress(read_table(spark, tables_dir, "embeddings"))
+    codes = write_table(codes, "vector-codes")
+    by_label = write_table(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    written = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    digest = hashlib.sha256((books.text() if books else "").encode()).hexdigest()
+    joined = codes.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", written.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
