@@ -14,10 +14,13 @@ partition never holds more than ``2 ** fan_bits`` rows, however skewed the data
 is, and the number of levels follows the observed key ranges (one plain window
 when the ranges are small):
 
-1. **Leaf fill.** Rows are filled within their leaf block by a window.
+1. **Leaf fill.** Rows are filled within their leaf block by a window. The
+   result is written once: everything after it reads that table.
 2. **Up-sweep.** Each block is summarised by its last non-null value per
-   column; each level windows over the summaries of its child blocks to find,
-   for every child, the last value among its earlier siblings.
+   column. If the summaries themselves are few enough for one window, that gives
+   each block what it inherits. Otherwise each level windows over the summaries
+   of its child blocks to find, for every child, the last value among its
+   earlier siblings.
 3. **Down-sweep.** A block inherits ``coalesce(earlier sibling value, parent's
    inherited value)``; a row finally takes ``coalesce(own leaf fill, block's
    inherited value)``.
@@ -33,6 +36,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionlog.plans.storage import write_table
+
 # Each tree level may collapse up to 2**20 keys, so no window partition holds
 # more than about a million rows.
 DEFAULT_FAN_BITS = 20
@@ -117,9 +122,20 @@ def forward_fill(
         return local.select(*[F.col(f"_loc_{c}").alias(c) if c in values else F.col(c) for c in columns])
 
     # 2. Up-sweep: block summaries and earlier-sibling values per level.
-    summary = local.groupBy(*scope, *names(1)).agg(
-        *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col(leaf_order))).alias(v) for v in values]
-    )
+    local = write_table(local.drop(*values, *knames[:-1]), "leaf_fill")
+    last_row = [F.max_by(F.col(f"_loc_{v}"), F.col(leaf_order)).alias(v) for v in values]
+    summary = write_table(local.groupBy(*scope, *names(1)).agg(*last_row), "leaf_summaries")
+
+    def inherit(carry: DataFrame) -> DataFrame:
+        """Each row's own leaf value, or else what its block inherits."""
+        filled = local.join(carry, on=[*scope, *names(1)], how="left")
+        return filled.select(
+            *[F.coalesce(F.col(f"_loc_{c}"), F.col(f"_in_{c}")).alias(c) if c in values else F.col(c) for c in columns]
+        )
+
+    if summary.count() <= 2**fan_bits:
+        w = Window.partitionBy(*scope).orderBy(*names(1)).rowsBetween(Window.unboundedPreceding, -1)
+        return inherit(summary.select(*scope, *names(1), *[F.last(v, ignorenulls=True).over(w).alias(f"_in_{v}") for v in values]))
     siblings: dict[int, DataFrame] = {}
     for t in range(2, depth + 1):
         i, before, after = steps[t - 1]
@@ -148,7 +164,4 @@ def forward_fill(
             *scope, *names(t - 1),
             *[F.coalesce(F.col(f"_pre_{v}"), F.col(f"_up_{v}")).alias(f"_in_{v}") for v in values],
         )
-    filled = local.join(carry, on=[*scope, *names(1)], how="left")
-    return filled.select(
-        *[F.coalesce(F.col(f"_loc_{c}"), F.col(f"_in_{c}")).alias(c) if c in values else F.col(c) for c in columns]
-    )
+    return inherit(carry)

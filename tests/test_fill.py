@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sessionlog.operators import fill
 from sessionlog.operators.fill import forward_fill, key_ranges
+from sessionlog.plans.storage import write_table
 
 
 def fill_plain(df, values, order, scope=()):
@@ -66,8 +68,27 @@ def test_tree_depth_follows_key_ranges():
     assert len(_steps([63, 63], 20)) == 8
 
 
-def test_small_inputs_take_the_tree_too(spark):
+def test_small_inputs_take_the_tree_too(spark, monkeypatch):
+    monkeypatch.setattr(fill, "write_table", lambda df, name: df)
     df = spark.createDataFrame([(1, 1, "a"), (2**40, 2**40, None)], "f long, l long, v string")
     plan = forward_fill(df, ["v"], ["f", "l"])._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line and "_loc_v" in line]
     assert windows and all("_L1_" in line for line in windows)
+
+
+def test_input_is_read_once(spark, monkeypatch, tmp_path):
+    steps = []
+
+    def written(df, name):
+        steps.append(df)
+        return write_table(df, name)
+
+    monkeypatch.setattr(fill, "write_table", written)
+    spark.createDataFrame(_rows(3, 200), "f long, l long, s int, v string, d int").write.parquet(str(tmp_path / "input"))
+    df = spark.read.parquet(str(tmp_path / "input"))
+    for fan_bits in (3, 20):
+        steps.clear()
+        steps.append(forward_fill(df, ["v"], ["f", "l"], fan_bits=fan_bits, ranges=[(-5, 2**40), (0, 2**33)]))
+        reading = [step for step in steps if any("/input/" in file for file in step.inputFiles())]
+        assert len(reading) == 1
+        assert reading[0]._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
