@@ -111,3 +111,9 @@ def is_blank(c: str | Column) -> Column:
 def nonempty_ids(ids: str | Column = "document_ids") -> Column:
     """The non-empty elements of an id list, in order."""
     return F.filter(_col(ids), lambda x: x != "")
+
+
+def wall_seconds(time: str | Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-free time, as written."""
+    t = _col(time)
+    return F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)

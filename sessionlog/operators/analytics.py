@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlog.functions import columns as C
+from sessionlog.operators.reports import rank_by_count
 from sessionlog.operators.searches import is_search
 
 
-
 def session_summaries(parsed_all: DataFrame) -> DataFrame:
     """One activity summary per session.
 
@@ -168,11 +168,7 @@ def card_field_usage(lines: DataFrame) -> DataFrame:
 def late_arrivals(parsed: DataFrame) -> DataFrame:
     """Parsed lines with ``first_received_at`` more than a day after the time they record (read as UTC)."""
     timed = parsed.where(F.col("event_time").isNotNull())
-    et = F.col("event_time")
-    event_micros = (
-        F.unix_date(F.to_date(et)).cast("long") * 86_400 + F.hour(et) * 3600 + F.minute(et) * 60 + F.second(et)
-    ) * 1_000_000
-    delay = F.unix_micros("first_received_at") - event_micros
+    delay = F.unix_micros("first_received_at") - C.wall_seconds("event_time") * 1_000_000
     return timed.where(delay > 86_400 * 1_000_000).select(
         "file_no", "line_no", "event_time", "first_received_at",
         F.floor(delay / F.lit(1_000_000)).cast("long").alias("delay_seconds"),
@@ -185,7 +181,8 @@ def result_cooccurrence_pairs(result_lines: DataFrame, min_lines: int = 5) -> Da
     ``result_lines`` has one row per result line: ``file_no, line_no`` and
     ``ids`` (its non-empty ids). Exact, with support pruning: a pair can only reach ``min_lines`` if
     both ids do, so each line is first cut to the ids that appear on at least
-    ``min_lines`` lines, and pairs are built from that shorter list only.
+    ``min_lines`` lines, and pairs are built from that shorter list only. A
+    line's pairs stream out id by id: no row ever holds more than one id's.
     """
     sets = result_lines.select("file_no", "line_no", F.array_distinct("ids").alias("ids"))
     frequent = (
@@ -202,19 +199,9 @@ def result_cooccurrence_pairs(result_lines: DataFrame, min_lines: int = 5) -> Da
         .agg(F.array_sort(F.collect_list("doc")).alias("ids"))
         .where(F.size("ids") >= 2)
     )
-    pairs = kept.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.size("ids") - 1),
-                    lambda i: F.transform(
-                        F.slice("ids", i + 1, F.size("ids")),
-                        lambda b: F.struct(F.element_at("ids", i).alias("doc_a"), b.alias("doc_b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    ).select("p.doc_a", "p.doc_b")
+    firsts = kept.select("ids", F.posexplode("ids").alias("_at", "doc_a"))
+    later = F.slice("ids", F.col("_at") + 2, F.size("ids"))
+    pairs = firsts.select("doc_a", F.explode(later).alias("doc_b"))
     return pairs.groupBy("doc_a", "doc_b").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= min_lines)
 
 
@@ -239,3 +226,38 @@ def session_search_funnel(summaries: DataFrame, outcomes: DataFrame) -> DataFram
         F.count(F.when(F.col("_saw_results"), 1)).alias("result_sessions"),
         F.count(F.when(F.col("_opened"), 1)).alias("opening_sessions"),
     )
+
+
+def query_zero_result_texts(outcomes: DataFrame) -> DataFrame:
+    """Texts with searches that showed no document, ranked within their search type by how many.
+
+    A search's text is the last one of its span, so a card search counts by its last field.
+    """
+    searched = outcomes.where(~C.is_blank("search_text"))
+    texts = searched.groupBy("search_type", F.col("search_text").alias("search_query")).agg(
+        F.count(F.lit(1)).alias("searches"), F.count(F.when(F.col("shown") == 0, 1)).alias("zero_result")
+    ).where("zero_result > 0")
+    return rank_by_count(texts, "zero_result", within=["search_type"])
+
+
+def search_ranking_quality(outcomes: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per day and search type, the mean of 1 / best opened position over searches that showed documents.
+
+    ``positions`` has ``file_no, search_line_no, position`` for each open; searches without a position score 0.
+    """
+    best = positions.groupBy("file_no", F.col("search_line_no").alias("line_no")).agg(F.min("position").alias("_best"))
+    scored = outcomes.where(F.col("shown") > 0).join(best, on=["file_no", "line_no"], how="left")
+    return scored.groupBy("opening_date", "search_type").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count("_best").alias("found"),
+        F.avg(F.coalesce(1 / F.col("_best"), F.lit(0.0))).alias("mean_reciprocal_rank"),
+    )
+
+
+def counts_without_robots(facts: DataFrame, robots: DataFrame) -> DataFrame:
+    """Daily document counts of session-scope facts, and the part of them that is not from the sessions of ``robots``."""
+    flagged = facts.join(robots.select("file_no", F.lit(True).alias("_robot")), on="file_no", how="left")
+    return flagged.groupBy("document_id", "opening_date").agg(
+        F.count(F.lit(1)).alias("openings_count"),
+        F.count(F.when(F.col("_robot").isNull(), 1)).alias("openings_without_robots"),
+    )

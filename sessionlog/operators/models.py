@@ -6,19 +6,24 @@
   query, search type, position and document.
 * :func:`position_based_relevance` - the position-based click model fitted by
   expectation-maximisation: P(open) = examine(position) * relevance(query, doc).
-* :func:`intent_key` - a spelling-insensitive key for query texts.
+* :func:`query_intents` - query texts grouped by spelling and by what users open.
 * :func:`robot_scores` - robust outlier scores of session activity.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlog.functions import columns as C
 from sessionlog.operators.searches import is_result_line
+from sessionlog.plans.storage import write_table
 
 log = logging.getLogger(__name__)
 
@@ -105,51 +110,93 @@ def open_likelihood(imps: DataFrame, num_features: int = 1 << 18, max_iter: int
 # --- position-based click model -------------------------------------------------------
 
 
+_SURE = 1e-12
+
+
+class _ClickCounts:
+    """Counts of some (query, document) rows by position, with one expectation-maximisation step for all at once."""
+
+    def __init__(self, places: pa.ListArray, positions: np.ndarray):
+        entries = places.flatten()
+        self.rows = len(places)
+        self.row = np.repeat(np.arange(self.rows), pc.list_value_length(places).to_numpy(zero_copy_only=False))
+        self.position = np.searchsorted(positions, entries.field("position").to_numpy())
+        self.n, self.k = (entries.field(name).to_numpy().astype(float) for name in ("n", "k"))
+        self.total = np.bincount(self.row, weights=self.n, minlength=self.rows)
+
+    def step(self, theta: np.ndarray, gamma: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected examinations and log-likelihood of each entry, and every row's next relevance."""
+        t, g = theta[self.position], gamma[self.row]
+        # An entry that is surely opened has no misses; the bounds only keep 0 / 0 and log(0) out.
+        miss, missed = np.maximum(1 - t * g, _SURE), self.n - self.k
+        examined = self.k + missed * t * (1 - g) / miss
+        relevant = self.k + missed * (1 - t) * g / miss
+        fit = self.k * np.log(np.maximum(t * g, _SURE)) + missed * np.log(miss)
+        return examined, fit, np.bincount(self.row, weights=relevant, minlength=self.rows) / self.total
+
+
 def position_based_relevance(
     imps: DataFrame, iterations: int = 100, prior: float = 0.5, tolerance: float = 1e-5
 ) -> DataFrame:
     """Relevance of each (query, document) corrected for position bias.
 
     Fits P(open | query, doc, position) = examine(position) * relevance(query,
-    doc) by expectation-maximisation. Impressions are first aggregated to
-    counts per (query, document, position, opened), so each round is a join
-    of that table with the two parameter tables and two aggregates; rounds
-    are checkpointed. It ends when a round improves the log-likelihood of an
+    doc) by expectation-maximisation. Impressions are first aggregated to one row per
+    (query, document) that holds its counts by position. A row's relevance depends on nothing
+    but its counts and the positions' chances so far, so no round writes or shuffles rows: a task replays
+    the rounds for its rows, and only sums per position are aggregated. It ends when a round improves the log-likelihood of an
     impression by less than ``tolerance``, and warns if ``iterations`` rounds do
     not get there. Returns ``search_query, document_id, impressions, opens,
     relevance``.
     """
-    counts = (
-        imps.groupBy("search_query", "document_id", "position")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("opened").alias("k"))
-        .checkpoint()
+    by_position = imps.groupBy("search_query", "document_id", "position").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("opened").cast("long").alias("k")
+    )
+    counts = write_table(
+        by_position.groupBy("search_query", "document_id").agg(F.collect_list(F.struct("position", "n", "k")).alias("places")),
+        "click_counts",
     )
-    gamma = counts.select("search_query", "document_id").distinct().withColumn("gamma", F.lit(prior))
-    theta = counts.select("position").distinct().withColumn("theta", F.lit(prior))
-    fit = None
-    for _ in range(iterations):
-        joined = counts.join(gamma, on=["search_query", "document_id"]).join(theta, on="position")
-        miss = F.lit(1.0) - F.col("theta") * F.col("gamma")
-        examined = F.col("k") + (F.col("n") - F.col("k")) * F.col("theta") * (1 - F.col("gamma")) / miss
-        relevant = F.col("k") + (F.col("n") - F.col("k")) * (1 - F.col("theta")) * F.col("gamma") / miss
-        step = joined.select(
-            "search_query", "document_id", "position", "n",
-            examined.alias("_e"), relevant.alias("_r"),
-            (F.col("k") * F.log(1 - miss) + (F.col("n") - F.col("k")) * F.log(miss)).alias("_fit"),
-        ).checkpoint()
-        theta = step.groupBy("position").agg((F.sum("_e") / F.sum("n")).alias("theta"))
-        gamma = step.groupBy("search_query", "document_id").agg((F.sum("_r") / F.sum("n")).alias("gamma"))
-        gamma, theta = gamma.checkpoint(), theta.checkpoint()
-        before, fit = fit, step.agg(F.sum("_fit") / F.sum("n")).first()[0]
-        if fit is None or (before is not None and fit - before < tolerance):
+    # As many as the longest result list has places.
+    positions = np.array(sorted(r[0] for r in counts.select(F.explode("places.position")).distinct().collect()))
+    thetas = [np.full(len(positions), prior)]
+
+    def relevance(block: _ClickCounts, rounds: list[np.ndarray]) -> np.ndarray:
+        gamma = np.full(block.rows, prior)
+        for theta in rounds:
+            gamma = block.step(theta, gamma)[2]
+        return gamma
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, len(positions)))
+        for batch in batches:
+            block = _ClickCounts(batch.column(0), positions)
+            examined, fit, _ = block.step(thetas[-1], relevance(block, thetas[:-1]))
+            for total, weights in zip(sums, (examined, block.n, fit), strict=True):
+                total += np.bincount(block.position, weights=weights, minlength=len(positions))
+        columns = [pa.array(np.arange(len(positions))), *map(pa.array, sums)]
+        yield pa.RecordBatch.from_arrays(columns, ["place", "examined", "n", "fit"])
+
+    before = None
+    for _ in range(iterations if len(positions) else 0):
+        sums = counts.select("places").mapInArrow(expect, "place long, examined double, n double, fit double")
+        sums = sums.groupBy("place").agg(*(F.sum(c).alias(c) for c in ("examined", "n", "fit"))).toPandas().sort_values("place")
+        fit = sums["fit"].sum() / sums["n"].sum()
+        thetas.append((sums["examined"] / sums["n"]).to_numpy())
+        if before is not None and fit - before < tolerance:
             break
+        before = fit
     else:
         log.warning("the click model still improved after %d rounds", iterations)
-    totals = counts.groupBy("search_query", "document_id").agg(
-        F.sum("n").alias("impressions"), F.sum("k").cast("long").alias("opens")
-    )
-    return totals.join(gamma, on=["search_query", "document_id"]).select(
-        "search_query", "document_id", "impressions", "opens", F.col("gamma").alias("relevance")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = _ClickCounts(batch.column(2), positions)
+            opens = np.bincount(block.row, weights=block.k, minlength=block.rows)
+            columns = [batch.column(0), batch.column(1), pa.array(block.total.astype(int)), pa.array(opens.astype(int)), pa.array(relevance(block, thetas[:-1]))]
+            yield pa.RecordBatch.from_arrays(columns, ["search_query", "document_id", "impressions", "opens", "relevance"])
+
+    return counts.select("search_query", "document_id", "places").mapInArrow(
+        describe, "search_query string, document_id string, impressions long, opens long, relevance double"
     )
 
 
@@ -175,43 +222,76 @@ def intent_key(query: str | Column) -> Column:
     return F.array_join(F.array_sort(words), " ")
 
 
-def query_intents(searches: DataFrame) -> DataFrame:
-    """Group searched query texts by intent key.
+def word_stems(intent: str | Column, letters: int = 5) -> Column:
+    """The beginnings of an intent key's words, which different forms of a word share."""
+    words = F.split(F.col(intent) if isinstance(intent, str) else intent, " ")
+    return F.array_join(F.array_sort(F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, letters)))), " ")
+
+
+def opens_by_text(spans: DataFrame) -> DataFrame:
+    """How often each document was opened in searches for a text: ``search_query, document_id, opens``.
+
+    Every text of a search counts, so each field of a card search does.
+    """
+    owned = spans.where(F.col("search_line_no").isNotNull())
+    texts = owned.where(~C.is_blank("search_query")).select("file_no", "search_line_no", "search_query").distinct()
+    opened = owned.where(F.col("event_type") == "DOC_OPEN").select(
+        "file_no", "search_line_no", F.explode(F.array_distinct(C.nonempty_ids())).alias("document_id")
+    )
+    both = texts.join(opened, on=["file_no", "search_line_no"])
+    return both.groupBy("search_query", "document_id").agg(F.count(F.lit(1)).alias("opens"))
+
+
+def query_intents(searches: DataFrame, opens: DataFrame) -> DataFrame:
+    """Group searched query texts by what users mean.
+
+    Texts that differ only in spelling (see :func:`intent_key`) have one intent. So have texts made of forms of the
+    same words if users open the same document most after them: spelling alone would also unite words that merely
+    begin alike.
 
     ``searches`` has one row per text searched for, as ``search_query``: a quick
-    search has one, a card search one for each field. Returns one row per
+    search has one, a card search one for each field. ``opens`` is that of :func:`opens_by_text`. Returns one row per
     distinct non-blank text: ``search_query, intent, intent_label, searches``
     where ``intent_label`` is the intent's most searched text.
     """
-    texts = (
+    texts = write_table(
         searches.where(~C.is_blank("search_query"))
         .groupBy("search_query")
         .agg(F.count(F.lit(1)).alias("searches"))
-        .withColumn("intent", intent_key("search_query"))
+        .withColumn("key", intent_key("search_query")),
+        "searched_texts",
     )
-    labels = texts.groupBy("intent").agg(
+    by_key = opens.groupBy(intent_key("search_query").alias("key"), "document_id").agg(F.sum("opens").alias("opens"))
+    aims = by_key.groupBy("key").agg(F.max_by("document_id", F.struct("opens", "document_id")).alias("aim"))
+    keys = texts.groupBy("key").agg(F.sum("searches").alias("searches")).join(aims, on="key", how="left")
+    # A key without opens is an intent of its own.
+    keys = write_table(keys.select("key", "searches", word_stems("key").alias("stems"), F.coalesce("aim", F.concat(F.lit("="), "key")).alias("aim")), "query_keys")
+    intents = keys.groupBy("stems", "aim").agg(F.max_by("key", F.struct("searches", "key")).alias("intent"))
+    named = texts.join(keys.join(intents, on=["stems", "aim"]).select("key", "intent"), on="key")
+    labels = named.groupBy("intent").agg(
         F.max_by("search_query", F.struct("searches", F.col("search_query"))).alias("intent_label")
     )
-    return texts.join(labels, on="intent").select("search_query", "intent", "intent_label", "searches")
+    return named.join(labels, on="intent").select("search_query", "intent", "intent_label", "searches")
 
 
 # --- robot sessions -------------------------------------------------------------------
 
 
-def robot_scores(sessions: DataFrame, threshold: float = 3.5) -> DataFrame:
+def robot_scores(sessions: DataFrame, threshold: float = 3.5, most_times: int = 100) -> DataFrame:
     """Flag sessions whose activity is an extreme outlier.
 
     ``sessions`` has ``file_no, lines, searches, distinct_queries,
     active_seconds``. The score is the larger robust z-score (median and
     median absolute deviation, from approximate percentiles) of log searches
     and log searches per active hour. Sessions above ``threshold`` are
-    flagged.
+    flagged, and always those with over ``most_times`` times the median session's searches.
     """
     feats = sessions.select(
         "*",
         F.log1p("searches").alias("_a"),
         F.log1p(F.col("searches") * 3600.0 / F.greatest(F.col("active_seconds"), F.lit(60))).alias("_b"),
     )
+    usual = sessions.agg(F.percentile("searches", 0.5)).first()[0] or 0.0
     med = feats.agg(F.percentile_approx("_a", 0.5, 10_000).alias("ma"), F.percentile_approx("_b", 0.5, 10_000).alias("mb"))
     med_row = med.first()
     ma, mb = (med_row["ma"] or 0.0), (med_row["mb"] or 0.0)
@@ -228,5 +308,5 @@ def robot_scores(sessions: DataFrame, threshold: float = 3.5) -> DataFrame:
         *sessions.columns,
         (F.col("searches") * 3600.0 / F.greatest(F.col("active_seconds"), F.lit(60))).alias("searches_per_hour"),
         score.alias("score"),
-        (score > threshold).alias("is_robot"),
+        ((score > threshold) | (F.col("searches") > most_times * usual)).alias("is_robot"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +34,15 @@ def top_documents(counts: DataFrame, k: int = 50) -> DataFrame:
     ).limit(k)
 
 
-def rank_by_count(counts: DataFrame, column: str = "openings_count") -> DataFrame:
-    """Add ``rank`` = 1 + number of rows with a strictly larger ``column``.
+def rank_by_count(counts: DataFrame, column: str = "openings_count", within: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank`` = 1 + number of rows with a strictly larger ``column``, among those alike in the non-null columns ``within``.
 
-    Computed without a global window over all rows: count how many rows share
+    Computed without a window over all rows: count how many rows share
     each value (at most about sqrt(2 * total) distinct values, since the
     counts add up to the total), turn that small histogram into ranks, and join
     the ranks back on the value.
     """
-    histogram = counts.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = histogram.select(column, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("long").alias("rank"))
-    return counts.join(ranks, on=column, how="inner").select(*counts.columns, "rank")
+    histogram = counts.groupBy(*within, column).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*within).orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = histogram.select(*within, column, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("long").alias("rank"))
+    return counts.join(ranks, on=[*within, column], how="inner").select(*counts.columns, "rank")

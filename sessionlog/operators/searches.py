@@ -42,7 +42,8 @@ def search_outcomes(spans: DataFrame) -> DataFrame:
     """One row per search: its own type and date, documents shown and opens in its span.
 
     Also returns ``search_time`` and ``first_open_time`` (time of the span's
-    first timed open, by line order) for timing reports.
+    first timed open, by line order) for timing reports, and ``search_text``,
+    the last text of the search line and its span.
     """
     owned = spans.where(F.col("search_line_no").isNotNull())
     own = F.col("line_no") == F.col("search_line_no")
@@ -58,6 +59,29 @@ def search_outcomes(spans: DataFrame) -> DataFrame:
         ).cast("long").alias("shown"),
         F.count(F.when(opened, 1)).alias("opens"),
         F.min_by(F.col("event_time"), F.when(timed_open, F.col("line_no"))).alias("first_open_time"),
+        F.max_by("search_query", F.when(F.col("search_query").isNotNull(), F.col("line_no"))).alias("search_text"),
+    ).withColumnRenamed("search_line_no", "line_no")
+
+
+def search_records(spans: DataFrame) -> DataFrame:
+    """One row per search with its texts, the documents shown and those opened, in line order.
+
+    Lists keep repeats and are empty, not NULL, when there is nothing to list. A line gives each list one entry, so
+    what is sorted for a search is its lines, not its documents.
+    """
+    owned = spans.where(F.col("search_line_no").isNotNull())
+    own = F.col("line_no") == F.col("search_line_no")
+
+    def in_order(condition: F.Column, values: F.Column, name: str) -> F.Column:
+        entries = F.array_sort(F.collect_list(F.when(condition, F.struct("line_no", values.alias("values")))))
+        return F.flatten(F.transform(entries, lambda entry: entry["values"])).alias(name)
+
+    return owned.groupBy("file_no", "search_line_no").agg(
+        F.max(F.when(own, F.col("search_type"))).alias("search_type"),
+        F.max(F.when(own, F.col("event_time"))).alias("event_time"),
+        in_order(~C.is_blank("search_query"), F.array("search_query"), "texts"),
+        in_order(~own & is_result_line(), C.nonempty_ids(), "shown_documents"),
+        in_order(~own & (F.col("event_type") == "DOC_OPEN"), C.nonempty_ids(), "opened_documents"),
     ).withColumnRenamed("search_line_no", "line_no")
 
 
@@ -73,7 +97,8 @@ def open_result_positions(spans: DataFrame, ranges: list[tuple[int, int]] | None
     span's latest earlier result list (NULL if absent or no list yet).
 
     The latest result list is carried forward within (session, search) by the
-    bounded fill; a result list never crosses into another span.
+    bounded fill; a result list never crosses into another span. ``search_line_no``
+    is the search that owns the open.
     """
     owned = spans.where(F.col("search_line_no").isNotNull() & (F.col("line_no") != F.col("search_line_no")))
     lists = owned.select(
@@ -87,6 +112,7 @@ def open_result_positions(spans: DataFrame, ranges: list[tuple[int, int]] | None
         "file_no", "line_no",
         F.element_at("document_ids", 1).alias("document_id"),
         F.when(position > 0, position).cast("long").alias("position"),
+        "search_line_no",
     )
 
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlog.functions import columns as C
+from sessionlog.operators import activity as T
 from sessionlog.operators import analytics as A
 from sessionlog.operators import facts as FB
 from sessionlog.operators import models as M
@@ -264,7 +266,7 @@ def opens_without_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def open_result_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of each opened document in the span's latest earlier result list."""
     pipe = log_pipeline(spark, tables_dir)
-    return S.open_result_positions(pipe.spans, pipe.line_ranges)
+    return S.open_result_positions(pipe.spans, pipe.line_ranges).drop("search_line_no")
 
 
 def query_refinements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,13 +402,17 @@ def click_model_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def query_intent_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Searched texts, card fields included, grouped by a spelling- and script-insensitive intent key."""
-    return M.query_intents(parse_lines(_lines(spark, tables_dir)))
+    """Searched texts, card fields included, grouped by spelling and by the document that users open after them."""
+    pipe = log_pipeline(spark, tables_dir)
+    return M.query_intents(pipe.parsed, M.opens_by_text(pipe.spans))
 
 
 def robot_session_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions scored and flagged as automated clients by robust outlier scores."""
-    lines = write_table(_lines(spark, tables_dir), "log_lines")
+    return _robot_scores(write_table(_lines(spark, tables_dir), "log_lines"))
+
+
+def _robot_scores(lines: DataFrame) -> DataFrame:
     summaries = _summaries(lines)
     queries = (
         parse_lines(lines).where(S.is_search())
@@ -436,15 +442,20 @@ class FileIngest:
     line_count: int
 
 
-def ingest_files(files: DataFrame) -> FileIngest:
+def ingest_files(files: DataFrame, listing: DataFrame | None = None) -> FileIngest:
     """Decode and split session files, write the lines table and report its size.
 
+    With a ``listing`` of the folder they come from, session files that are
+    listed but could not be read count as rejected too.
+
     The classified listing is written once (it holds the decoded text), then
     the lines table is written from it; the line count and the number of
     quarantined files are logged as the run's totals. The
     quarantined files themselves are a DataFrame, never collected.
     """
     classified = write_table(SF.classify_files(files).drop("content"), "session_files_classified")
+    if listing is not None:
+        classified = classified.unionByName(write_table(SF.unreadable_files(listing, classified), "unreadable_files"))
     lines = write_table(SF.file_lines(classified), "file_lines")
     quarantined = SF.quarantined_files(classified)
     line_count, rejected = lines.count(), quarantined.count()
@@ -483,16 +494,36 @@ class FileReports:
     ingest: FileIngest
 
 
-def file_reports(files: DataFrame) -> FileReports:
-    """The main reports from a listing of raw session files."""
-    ingest = ingest_files(files)
+def file_reports(files: DataFrame, listing: DataFrame | None = None) -> FileReports:
+    """The main reports from raw session files."""
+    ingest = ingest_files(files, listing)
     clean = LogPipeline(ingest.lines).clean_by_date
     return FileReports(R.count_search_hits(clean), R.top_documents(R.daily_document_counts(clean)), ingest)
 
 
 def folder_reports(spark: SparkSession, folder: str) -> FileReports:
-    """The main reports straight from a folder of session files."""
-    return file_reports(SF.read_session_folder(spark, folder))
+    """The main reports straight from a folder of session files; unreadable files are rejected, not fatal."""
+    return file_reports(SF.read_session_folder(spark, folder), SF.list_session_folder(spark, folder))
+
+
+def session_folder_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run on a folder of session files as one row.
+
+    ``line_count`` of all accepted files, ``rejected_files`` (numbers of those undecodable or unreadable, ascending),
+    ``hit_count`` of the first report and ``top_documents``, the rows of the second.
+    """
+    reports = folder_reports(spark, folder)
+    top = F.struct("document_id", "opening_date", "openings_count")
+    largest_first = F.array_sort(F.collect_list(F.struct((-F.col("openings_count")).alias("order"), top.alias("row"))))
+    parts = {
+        "rejected_files": reports.ingest.quarantined.agg(F.sort_array(F.collect_list("file_no")).alias("rejected_files")),
+        "hit_count": reports.card_search_hits,
+        "top_documents": reports.top_daily_documents.agg(F.transform(largest_first, lambda x: x["row"]).alias("top_documents")),
+    }
+    # Each part is one row; together they are three, of which the values are taken.
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts.values())
+    values = rows.agg(*(F.first(name, ignorenulls=True).alias(name) for name in parts))
+    return values.select(F.lit(reports.ingest.line_count).cast("long").alias("line_count"), *parts)
 
 
 def card_search_hits_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,3 +568,37 @@ def session_search_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of a session's first event, how far sessions got in the search funnel."""
     lines = write_table(_lines(spark, tables_dir), "log_lines")
     return A.session_search_funnel(_summaries(lines), LogPipeline(lines).outcomes)
+
+
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the most sessions active in the same second and when, for capacity planning."""
+    return T.peak_concurrent_sessions(parse_lines(_lines(spark, tables_dir)))
+
+
+def document_dwell_between_opens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, mean and median seconds from an open to the session's next event, a sign of engagement."""
+    pipe = log_pipeline(spark, tables_dir)
+    return T.document_dwell(pipe.parsed, pipe.line_ranges)
+
+
+def search_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per search with its texts, shown and opened documents, written as a table for analysts."""
+    return write_table(S.search_records(log_pipeline(spark, tables_dir).spans), "search_records")
+
+
+def query_zero_result_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query texts by how many of their searches showed nothing, to find gaps in the document base."""
+    return A.query_zero_result_texts(log_pipeline(spark, tables_dir).outcomes)
+
+
+def search_ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and search type, how near the top of the result list opened documents stand."""
+    pipe = log_pipeline(spark, tables_dir)
+    return A.search_ranking_quality(pipe.outcomes, S.open_result_positions(pipe.spans, pipe.line_ranges))
+
+
+def robot_session_removal_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily document counts with and without robot sessions, to see how far automated traffic distorts them."""
+    lines = write_table(_lines(spark, tables_dir), "log_lines")
+    robots = write_table(_robot_scores(lines).where("is_robot").select("file_no"), "robot_sessions")
+    return A.counts_without_robots(LogPipeline(lines).clean_by_session, robots)

@@ -372,6 +372,56 @@ SELECT CAST(s.first_time AS DATE) AS day, count(*) AS sessions,
     count(*) FILTER (WHERE opens > 0) AS opening_sessions
 FROM summaries s LEFT JOIN shown USING (file_no) GROUP BY ALL"""
 
+# Every second of every session's activity, counted: the plainest definition of concurrency.
+PEAK_CONCURRENT_SESSIONS_SQL = "WITH " + _PARSED + """, active AS (
+    SELECT file_no, min(event_time) AS a, max(event_time) AS b
+    FROM parsed WHERE event_type <> '' AND event_time IS NOT NULL GROUP BY file_no
+), points AS (
+    SELECT a AS t FROM active
+    UNION SELECT unnest(generate_series(date_trunc('day', a) + INTERVAL 1 DAY, b, INTERVAL 1 DAY)) FROM active
+), at_once AS (
+    SELECT t, count(*) AS n FROM points JOIN active ON a <= t AND t <= b GROUP BY t
+)
+SELECT CAST(t AS DATE) AS day, max(n) AS peak_sessions, CAST(arg_min(t, (-n, t)) AS TIMESTAMP) AS peak_time
+FROM at_once GROUP BY 1"""
+DOCUMENT_DWELL_BETWEEN_OPENS_SQL = "WITH " + _PARSED + """, events AS (
+    SELECT *, lead(event_time) OVER (PARTITION BY file_no ORDER BY line_no) AS next_time
+    FROM parsed WHERE event_type <> ''
+), opens AS (
+    SELECT unnest(list_distinct(list_filter(document_ids, lambda x: x <> ''))) AS document_id,
+        date_diff('second', event_time, next_time) AS seconds
+    FROM events WHERE event_type = 'DOC_OPEN' AND next_time >= event_time
+)
+SELECT document_id, count(*) AS opens, CAST(avg(seconds) AS DOUBLE) AS mean_seconds,
+    CAST(median(seconds) AS DOUBLE) AS median_seconds
+FROM opens GROUP BY document_id"""
+SEARCH_RECORDS_SQL = "WITH " + _PARSED + ", " + _SPANS.strip() + """
+SELECT file_no, search_line_no AS line_no,
+    max(search_type) FILTER (WHERE line_no = search_line_no) AS search_type,
+    max(event_time) FILTER (WHERE line_no = search_line_no) AS event_time,
+    coalesce(list(search_query ORDER BY line_no) FILTER (WHERE trim(search_query, ' ') <> ''), []) AS texts,
+    coalesce(flatten(list(list_filter(document_ids, lambda x: x <> '') ORDER BY line_no)
+        FILTER (WHERE line_no <> search_line_no AND is_result)), []) AS shown_documents,
+    coalesce(flatten(list(list_filter(document_ids, lambda x: x <> '') ORDER BY line_no)
+        FILTER (WHERE line_no <> search_line_no AND event_type = 'DOC_OPEN')), []) AS opened_documents
+FROM spans WHERE search_line_no IS NOT NULL GROUP BY file_no, search_line_no"""
+QUERY_ZERO_RESULT_TEXTS_SQL = "WITH " + _PARSED + _OUTCOMES + """, texts AS (
+    SELECT file_no, search_line_no AS line_no, arg_max(search_query, line_no) AS search_query
+    FROM spans WHERE search_query IS NOT NULL GROUP BY file_no, search_line_no
+), counts AS (
+    SELECT search_type, search_query, count(*) AS searches, count(*) FILTER (WHERE shown = 0) AS zero_result
+    FROM outcomes JOIN texts USING (file_no, line_no) WHERE trim(search_query, ' ') <> '' GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY search_type ORDER BY zero_result DESC) AS BIGINT) AS rank
+FROM counts WHERE zero_result > 0"""
+SEARCH_RANKING_QUALITY_SQL = OPEN_RESULT_POSITION_SQL.replace("\nSELECT file_no, line_no, document_ids[1] AS document_id,", """, positions AS (
+SELECT file_no, search_line_no,""") + ")" + _OUTCOMES.replace(", " + _SPANS.strip(), "") + """, best AS (
+    SELECT file_no, search_line_no AS line_no, min(position) AS best FROM positions GROUP BY ALL
+)
+SELECT opening_date, search_type, count(*) AS searches, count(best) AS found,
+    avg(coalesce(1 / best, 0)) AS mean_reciprocal_rank
+FROM outcomes LEFT JOIN best USING (file_no, line_no) WHERE shown > 0 GROUP BY ALL"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "parse_log_lines": PARSE_LOG_LINES_SQL,
@@ -427,4 +477,9 @@ REFERENCE_SQL = {
     "card_field_usage": CARD_FIELD_USAGE_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
     "session_search_funnel": SESSION_SEARCH_FUNNEL_SQL,
+    "peak_concurrent_sessions": PEAK_CONCURRENT_SESSIONS_SQL,
+    "document_dwell_between_opens": DOCUMENT_DWELL_BETWEEN_OPENS_SQL,
+    "search_records": SEARCH_RECORDS_SQL,
+    "query_zero_result_texts": QUERY_ZERO_RESULT_TEXTS_SQL,
+    "search_ranking_quality": SEARCH_RANKING_QUALITY_SQL,
 }
