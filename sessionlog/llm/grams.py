@@ -7,6 +7,8 @@ hashed to `BUCKETS` ids for each size.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 SIZES = (4, 5, 6)
@@ -18,6 +20,10 @@ _LETTER = np.full(256, _BOUNDARY, dtype=np.uint8)
 _LETTER[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _LETTER[0x80:] = np.arange(0x80, 0x100)
 
+#: Words in a piece of a long text, a multiple of what other modules take at once.
+PIECE = 1 << 15
+_PIECES = re.compile(rf"[^a-z\x80-\U0010FFFF]*(?:[a-z\x80-\U0010FFFF]++[^a-z\x80-\U0010FFFF]*+){{1,{PIECE}}}+")
+
 
 class Words:
     """The words of some texts: `starts` and `ends` in `data`; text i has words first[i] to first[i + 1]."""
@@ -70,7 +76,17 @@ class Words:
         return np.concatenate(words), np.concatenate(features)
 
 
-def slices(texts: list[str | None], most_chars: int = 4_000_000) -> list[slice]:
+def cut_long(texts: list[str | None], most_chars: int = 500_000) -> tuple[list[str | None], np.ndarray]:
+    """Texts over `most_chars` cut into pieces of `PIECE` words; returns all pieces and the number of each one's text."""
+    pieces, owner = [], []
+    for i, text in enumerate(texts):
+        own = [text] if len(text or "") <= most_chars else _PIECES.findall(text.lower()) or [""]
+        pieces += own
+        owner += [i] * len(own)
+    return pieces, np.array(owner, dtype=np.int64)
+
+
+def slices(texts: list[str | None], most_chars: int = 500_000) -> list[slice]:
     """Cut a batch so that each part holds about `most_chars` characters; a longer text stands alone."""
     parts, begin, held = [], 0, 0
     for i, text in enumerate(texts):

@@ -24,8 +24,8 @@ from sessionlog.llm.vector_codes import compress
 from sessionlog.plans.storage import read_table, write_table
 
 
-def _tokenizer(kind: str = "json") -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _bucket(parts: int):
@@ -36,8 +36,7 @@ def _bucket(parts: int):
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model trained on two thirds of the labelled ones."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    labelled = labels.select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id").where(_bucket(3) != 1)
-    score = toxicity_score(train_toxicity(labelled), F.col("text"))
+    score = toxicity_score(train_toxicity(docs.where(_bucket(3) != 1), labels), F.col("text"))
     scored = docs.select("doc_id", (_bucket(3) == 1).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
@@ -80,8 +79,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Count the tokens of `docs`, with the ranks of the same vocabulary, and pack them."""
-    tokens = token_count(docs, F.col("text"), _tokenizer("tiktoken"), frequent=[])
+    """Pack `docs` by the number of ids that token files hold for them: their tokens and the end id."""
+    tokens = token_count(docs, F.col("text"), _tokenizer(), frequent=[]) + 1
     return pack_documents(write_table(docs.select("doc_id", tokens.alias("n_tokens")), "token-counts"))
 
 

@@ -8,7 +8,6 @@ count as a change of language, and a quoted sentence does.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlog.llm.grams import BUCKETS, SIZES, Words, slices
+from sessionlog.llm.grams import BUCKETS, SIZES, Words, cut_long, slices
 
 #: Words of a text that form one chain.
 LINE = 64
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def forward_backward(scores: np.ndarray, moves: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,23 +79,21 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language with most of each text's words, in probability, and its share of them."""
-        names, shares = [], []
-        for part in slices(texts, most_chars=2_000_000):
-            words = Words(texts[part])
+        pieces, owner = cut_long(texts)
+        held = np.zeros((len(texts), len(self.languages)))
+        for part in slices(pieces):
+            words = Words(pieces[part])
             line, place = _lines(words)
-            held = np.zeros((len(texts[part]), len(self.languages)))
             if len(line):
                 lexicon = lexicon_ids(words)
                 scores = np.stack([words.scores(w[:-1]) + w[-1][lexicon] for w in self.weights], axis=1)
                 grid, real = np.zeros((line[-1] + 1, LINE, len(self.languages))), np.zeros((line[-1] + 1, LINE), dtype=bool)
                 grid[line, place], real[line, place] = scores, True
-                held = words.total(forward_backward(grid, self.moves, real)[0][line, place])
-            best = held.argmax(axis=1)
-            total = held.sum(axis=1)
-            some = np.array([bool(_LETTER.search(t or "")) for t in texts[part]], dtype=bool)
-            names += [self.languages[b] if s else UNKNOWN for b, s in zip(best, some, strict=True)]
-            shares.append(np.where(some & (total > 0), held.max(axis=1) / np.maximum(total, 1e-12), 0.0))
-        return names, np.clip(np.concatenate(shares), 0, 1)
+                np.add.at(held, owner[part], words.total(forward_backward(grid, self.moves, real)[0][line, place]))
+        total = held.sum(axis=1)
+        some = np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+        names = [self.languages[best] if s else UNKNOWN for best, s in zip(held.argmax(axis=1), some, strict=True)]
+        return names, np.clip(np.where(some & (total > 0), held.max(axis=1) / np.maximum(total, 1e-12), 0.0), 0, 1)
 
 
 def fit_language(texts: list[str | None], langs: list[str], steps: int = 30, rate: float = 0.1, mixed: float = 0.3) -> LanguageModel:

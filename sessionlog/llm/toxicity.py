@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlog.llm.grams import BUCKETS, SIZES, Words, slices
+from sessionlog.llm.grams import BUCKETS, SIZES, Words, cut_long, slices
 
 #: The average is multiplied by this before the softmax: a few toxic words among hundreds must count.
 GAIN = 100.0
@@ -32,12 +32,13 @@ class ToxicityModel:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of the toxic class for each text; a text without words gets the prior's."""
-        out = []
-        for part in slices(texts):
-            words = Words(texts[part])
-            grams = words.total(sum(words.counts(size) for size in SIZES))
-            out.append(words.total(words.scores(self.weights)) / np.maximum(grams, 1))
-        return 1 / (1 + np.exp(-np.clip(np.concatenate(out) * GAIN + self.bias, -50, 50)))
+        pieces, owner = cut_long(texts)
+        held, grams = np.zeros(len(texts)), np.zeros(len(texts))
+        for part in slices(pieces):
+            words = Words(pieces[part])
+            np.add.at(held, owner[part], words.total(words.scores(self.weights)))
+            np.add.at(grams, owner[part], words.total(sum(words.counts(size) for size in SIZES)))
+        return 1 / (1 + np.exp(-np.clip(held / np.maximum(grams, 1) * GAIN + self.bias, -50, 50)))
 
 
 def fit_toxicity(texts: list[str | None], toxic: np.ndarray, dim: int = 4, steps: int = 100, rate: float = 0.03, least_texts: int = 3, least_z: float = 4.0, decay: float = 1e-5) -> ToxicityModel:
@@ -101,15 +102,18 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray, dim: int = 4, steps
     return ToxicityModel(weights.reshape(len(SIZES), BUCKETS), float(values["bias"][1] - values["bias"][0]))
 
 
-def train_toxicity(labelled: DataFrame, max_rows: int = 4000) -> ToxicityModel:
-    """Train from `text` and `toxic` (0 or 1) of at most `max_rows` different rows, drawn by a hash of the text.
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> ToxicityModel:
+    """Train from the texts of at most `max_rows` labelled documents with different texts, drawn by a hash of the text.
 
-    Rows without a label are ignored. Without any labelled row every text scores one half.
+    `docs` has doc_id and text, `labels` has doc_id and toxic (0 or 1; rows with any other value are ignored). Only hashes and
+    ids are joined and sorted; texts leave their task only once they are drawn. Without any labelled text every text scores one half.
     """
-    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text", F.lit(11)).alias("draw"))
-    # Copies of a text would crowd out others, so hashes are drawn first, each once.
-    drawn = rows.select("draw", "toxic").distinct().orderBy("draw", "toxic").limit(max_rows)
-    rows = rows.join(F.broadcast(drawn), ["draw", "toxic"]).dropDuplicates(["draw", "toxic"]).toPandas().sort_values(["draw", "toxic"])
+    texts = docs.select("doc_id", "text", F.xxhash64("text", F.lit(11)).alias("draw"))
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    # Copies of a text would crowd out others, so each hash is drawn once.
+    drawn = texts.select("doc_id", "draw").join(known, "doc_id").groupBy("draw", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    drawn = drawn.orderBy("draw", "toxic").limit(max_rows)
+    rows = texts.join(F.broadcast(drawn), ["doc_id", "draw"]).dropDuplicates(["draw", "toxic"]).toPandas().sort_values(["draw", "toxic"])
     if rows.empty:
         return ToxicityModel(np.zeros((len(SIZES), BUCKETS), dtype=np.float32), 0.0)
     return fit_toxicity(rows["text"].tolist(), rows["toxic"].to_numpy())

@@ -51,6 +51,7 @@ def test_language_of_unseen_texts():
     tests = [" ".join(draw.choices(words[lang], k=50)) for lang in ("aa", "bb")]
     names, shares = model.predict([*tests, None, "12 %", tests[0] + " " + tests[1][:40]])
     assert names == ["aa", "bb", "und", "und", "aa"] and (shares[:2] > 0.9).all() and shares[2] == 0
+    assert model.predict(["½ ² ①"])[0] == ["und"]
 
 
 def test_copies_do_not_crowd_out_training_texts(spark, monkeypatch):
@@ -58,8 +59,8 @@ def test_copies_do_not_crowd_out_training_texts(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_toxicity", lambda texts, toxic: samples.append(sorted(texts)))
     monkeypatch.setattr(language, "fit_language", lambda texts, langs: samples.append(sorted(texts)))
     texts = [f"text {i}" for i in range(10)]
-    rows = spark.createDataFrame([(text, 0, "aa") for text in texts for _ in range(20)], "text string, toxic int, lang string")
-    toxicity.train_toxicity(rows, max_rows=10)
+    rows = spark.createDataFrame([(20 * i + k, text, "aa") for i, text in enumerate(texts) for k in range(20)], "doc_id long, text string, lang string")
+    toxicity.train_toxicity(rows, rows.selectExpr("doc_id", "0 AS toxic"), max_rows=10)
     language.train_language(rows, rows_each=10)
     assert samples == [texts, texts]
 
@@ -78,6 +79,23 @@ def test_tiles_cover_moved_passages(spark):
     assert benchmark_coverage(docs, benchmark.limit(0)).count() == 6
 
 
+def test_rare_short_items_count_when_they_stand_whole(spark):
+    common = [(i, "we all know what you mean by that") for i in range(200)]
+    texts = [(900, "so: which zorp feeds blonks ? he said"), (901, "which zorp eats blonks"), (902, None)]
+    docs = spark.createDataFrame(common + texts, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "which zorp feeds blonks ?"), (2, "you all know what"), (3, "you mean by that")], "item_id long, text string")
+    found = {r.doc_id: (r.item_id, r.coverage) for r in benchmark_coverage(docs, items, least_length=15).collect()}
+    assert found[900] == (1, 1.0) and found[901] == (None, 0.0) and found[5] == (3, 4 / 15)
+
+
+def test_items_covered_alike_go_by_id(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, f"{text} x {text[::-1]}")], "doc_id long, text string")
+    items = spark.createDataFrame([(9, text), (4, text[::-1]), (6, text), (None, text)], "item_id long, text string")
+    for block_items in (100, 1):
+        assert [r.item_id for r in benchmark_coverage(docs, items, block_items=block_items).collect()] == [4]
+
+
 def test_packing_keeps_every_token(spark):
     lengths = np.random.default_rng(1).integers(1, 3000, 2000)
     bins, places, sizes = pack(lengths)
