@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlog.llm.tokens import load_encoder, pre_tokens, share_tokenizer, worker_cache
+from sessionlog.llm.tokens import load_encoder, look_up, share_tokenizer, worker_cache
 from sessionlog.plans.storage import write_table
 
 #: Ids in one word and bits for each, by selector; selector 15 escapes to a whole word.
@@ -98,6 +98,22 @@ def decode_ids(words: np.ndarray, offsets: np.ndarray, total: int) -> np.ndarray
     return out
 
 
+def _gathered(values: list[bytes], which: np.ndarray, begin: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts in a row, each text with `end_id` after it, and how many each has.
+
+    `values` are ids as bytes, `which` the values that stand in a row, and `begin` where each text's begin.
+    """
+    values = [*values, np.array([end_id], dtype="<u4").tobytes()]
+    flat = np.frombuffer(b"".join(values), dtype="<u4")
+    length = np.fromiter(map(len, values), dtype=np.int64, count=len(values)) // 4
+    start = np.cumsum(length) - length
+    which = np.insert(which, np.append(begin[1:], len(which)), len(values) - 1)
+    sizes = np.add.reduceat(length[which], begin + np.arange(len(begin)))
+    which = which[length[which] > 0]
+    own = length[which]
+    return flat[np.repeat(start[which] - np.cumsum(own) + own, own) + np.arange(own.sum())], sizes
+
+
 _FILE = "doc_ids array<long>, sizes array<int>, n_ids long, offsets array<int>, words binary"
 
 
@@ -105,29 +121,28 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0, pat
     """Encode `text` (null: empty) of every document, end each with `end_id`, and write the coded ids.
 
     Documents are range-partitioned and sorted by `doc_id` (ties by text), so the files, in order of
-    `part`, hold them in ascending order. A row of a file ends after about `row_ids` ids; a longer
-    document has a row of its own. Returns the files' rows, read back.
+    `part`, hold them in ascending order. A row of a file holds about `row_ids` ids, or more if a document
+    is longer. Returns the files' rows, read back.
     """
     name = share_tokenizer(docs, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, look = load_encoder(name), worker_cache(name, True).__getitem__
-        end = np.array([end_id], dtype="<u4").tobytes()
+        encode_text, known = load_encoder(name), worker_cache(name, True)
         schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("n_ids", pa.int64()), ("offsets", pa.list_(pa.int32())), ("words", pa.binary())])
 
-        def row(held: list[tuple[int, bytes]]) -> pa.RecordBatch:
-            words, offsets = encode_ids(np.frombuffer(b"".join(ids for _, ids in held), dtype="<u4"))
-            sizes = [len(ids) // 4 for _, ids in held]
-            values = {"doc_ids": [i for i, _ in held], "sizes": sizes, "n_ids": sum(sizes), "offsets": offsets, "words": words.astype("<u8").tobytes()}
+        def row(held: list[tuple[list, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            doc_ids, sizes, ids = zip(*held, strict=True)
+            words, offsets = encode_ids(np.concatenate(ids))
+            sizes = np.concatenate(sizes)
+            values = {"doc_ids": sum(doc_ids, []), "sizes": sizes, "n_ids": int(sizes.sum()), "offsets": offsets, "words": words.astype("<u8").tobytes()}
             return pa.RecordBatch.from_pylist([values], schema)
 
         held, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                first, *rest = pre_tokens(text.as_py() or "")
-                head = np.array(encode_text(first), dtype="<u4").tobytes()
-                held.append((doc_id, b"".join([head, *map(look, rest), end])))
-                size += len(held[-1][1]) // 4
+            for rows, begin, which, values in look_up(batch.column(1), lambda piece: np.array(encode_text(piece), dtype="<u4").tobytes(), known):
+                ids, sizes = _gathered(values, which, begin, end_id)
+                held.append((batch.column(0)[rows].to_pylist(), sizes, ids))
+                size += len(ids)
                 if size >= row_ids:
                     yield row(held)
                     held, size = [], 0

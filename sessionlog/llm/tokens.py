@@ -3,9 +3,9 @@
 A byte-level tokenizer never joins what stands before a space with the word that follows it. So a
 text is cut before each single space between two words, and every such pre-token is encoded alone,
 once: its result is kept and looked up from then on. Keeping happens in two tiers. The frequent
-pre-tokens of the corpus are encoded once and broadcast, as a table of bounded size; all others go
-through a bounded cache in each Python worker. Pre-tokens themselves are never shuffled: a task sends
-on only its most frequent ones, with their counts.
+pre-tokens are encoded once and broadcast, as a table of bounded size; all others go through a bounded
+cache in each Python worker. Texts are cut, and their different pre-tokens found, for many texts at once.
+Pre-tokens are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,28 +15,40 @@ import re
 import struct
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+#: Bytes of texts that are cut at once.
+_PART = 1 << 21
+_WHITE = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 #: A space with white space or nothing beside it does not end a pre-token.
-_ODD_SPACE = re.compile(r"\s | \s|^ | $")
+_ODD_SPACE = rf"{_WHITE} | {_WHITE}|^ | $"
+_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: How the words of rank files are split.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space and a word, then punctuation that cannot begin a special token.
 _PLAIN = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:;=?@\[\]^_`{}~]*)")
-_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
-def pre_tokens(text: str) -> list[str]:
-    """The text cut before its single spaces; all but the first part lack the space they begin with."""
-    return _CUT.split(text) if _ODD_SPACE.search(text) else text.split(" ")
+def pre_tokens(texts: pa.Array) -> pa.ListArray:
+    """Each text (null: empty) cut before its single spaces; all but the first part lack the space they begin with."""
+    texts = pc.fill_null(texts, "")
+    odd = pc.match_substring_regex(texts, _ODD_SPACE)
+    parts = pc.split_pattern(texts, " ")
+    if not pc.any(odd).as_py():
+        return parts
+    cut = pa.array([_CUT.split(text) for text in texts.filter(odd).to_pylist()], parts.type)
+    place, odd = np.arange(len(parts)), odd.to_numpy(zero_copy_only=False)
+    place[odd] = len(parts) + np.arange(len(cut))
+    return pa.concat_arrays([parts, cut]).take(pa.array(place))
 
 
 def read_encoder(path: str) -> Callable[[str], list[int]]:
@@ -88,13 +100,16 @@ def piece_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
         letters = _ByteLetters(tokenizer)
         if [p for p, _ in letters.write(" aé.,")] != [" aé".translate(letters), ".,"]:
             letters = None
+    merged = lambda word: [token.id for token in model.tokenize(word)]
+    marks = lru_cache(100_000)(merged)
 
     def encode(piece: str) -> list[int]:
         found = letters is not None and _PLAIN.fullmatch(piece)
         if not found:
             return usual(piece, add_special_tokens=False).ids
-        ids = [token.id for token in model.tokenize(found[1].translate(letters))]
-        return ids + [token.id for token in model.tokenize(found[2])] if found[2] else ids
+        word, after = found.groups()
+        ids = merged(letters[32] + word[1:] if word.isascii() else word.translate(letters))
+        return ids + marks(after) if after else ids
 
     return encode
 
@@ -102,7 +117,7 @@ def piece_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
 class PreTokenCache(dict):
     """What `encode` gives for a pre-token that follows a space; emptied when it holds `most` entries."""
 
-    def __init__(self, encode: Callable[[str], object], most: int = 1_000_000) -> None:
+    def __init__(self, encode: Callable[[str], object], most: int = 500_000) -> None:
         super().__init__()
         self.encode, self.most, self.frequent = encode, most, {}
 
@@ -123,26 +138,31 @@ def worker_cache(name: str, as_bytes: bool) -> PreTokenCache:
     return PreTokenCache(lambda piece: len(encode(piece)))
 
 
-def frequent_pre_tokens(docs: DataFrame, text: str = "text", most: int = 20_000) -> list[str]:
-    """The most frequent pre-tokens of all texts, counted in each task and summed over the tasks' leaders.
-
-    A task counts everything it reads and passes on its `most` leaders, so what is summed does not
-    grow with the number of different pre-tokens.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                counts.update(pre_tokens(value)[1:])
-            if len(counts) > 40 * most:
-                counts = Counter(dict(counts.most_common(20 * most)))
-        leaders = [(word, n) for word, n in counts.most_common(most) if n > 1]
-        yield pa.RecordBatch.from_pylist([{"word": w, "n": n} for w, n in leaders], pa.schema([("word", pa.string()), ("n", pa.int64())]))
-
-    tallies = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(count, "word string, n long")
-    top = tallies.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return [row.word for row in top.collect()]
+def look_up(texts: pa.Array, encode: Callable[[str], object], known: PreTokenCache) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list]]:
+    """Cut a part of the texts at a time; for each part: its rows, where each row's pieces begin, which value each piece has, and the values."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes) // _PART
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    for rows in (slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True) if b > a):
+        parts = pre_tokens(texts[rows])
+        begin = parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
+        pieces = parts.flatten()
+        different = pieces.dictionary_encode()
+        which = different.indices.to_numpy().astype(np.int64)
+        values = list(map(known.__getitem__, different.dictionary.to_pylist()))
+        # A text's first piece has no space before it.
+        which[begin] = len(values) + np.arange(len(begin))
+        values += map(encode, pieces.take(pa.array(begin)).to_pylist())
+        yield rows, begin, which, values
+
+
+def frequent_pre_tokens(docs: DataFrame, text: str = "text", rows: int = 2_000, most: int = 20_000) -> list[str]:
+    """The most frequent pre-tokens of some `rows` texts. Which they are matters for speed only: all others are encoded where they occur."""
+    some = docs.where(F.col(text).isNotNull()).select(text).limit(rows).toArrow().column(0)
+    counts: Counter[str] = Counter()
+    for chunk in some.chunks:
+        counts.update(pre_tokens(chunk).flatten().to_pylist())
+    return [word for word, _ in counts.most_common(most)]
 
 
 def token_count(docs: DataFrame, text: Column, tokenizer_path: str, frequent: list[str]) -> Column:
@@ -152,18 +172,16 @@ def token_count(docs: DataFrame, text: Column, tokenizer_path: str, frequent: li
     lengths = {word: len(encode(" " + word)) for word in frequent}
     table = docs.sparkSession.sparkContext.broadcast(lengths)
 
-    @F.pandas_udf("long")
-    def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
         known = worker_cache(name, False)
         if known.frequent is not table.value:
             known.frequent = table.value
             known.update(table.value)
-        look = known.__getitem__
-        for batch in texts:
-            sizes = []
-            for value in batch.tolist():
-                first, *rest = pre_tokens(value or "")
-                sizes.append(len(load_encoder(name)(first)) + sum(map(look, rest)))
-            yield pd.Series(sizes, dtype="int64")
+        first = load_encoder(name)
+        sizes = [np.empty(0, dtype=np.int64)]
+        for _, begin, which, values in look_up(texts, lambda piece: len(first(piece)), known):
+            sizes.append(np.add.reduceat(np.array(values, dtype=np.int64)[which], begin))
+        return pa.array(np.concatenate(sizes))
 
     return count(text)
