@@ -32,7 +32,7 @@ PARITY = [f"parity{i}" for i in range(8)]
 #: Parity bits of long texts' sets, which differ in more places than the first 512 bits can tell.
 WIDE_BITS = 2048
 #: Shingles that a task counts before it passes them on.
-_COUNTED = 1 << 22
+_COUNTED = 1 << 21
 _FEATURES = "doc_id long, text_key long, n int, set_id long, " + ", ".join(f"{p} long" for p in PARITY) + ", wide array<long>, prefix array<long>, prefix2 array<int>, prefix3 array<int>"
 
 
@@ -40,13 +40,13 @@ def frequent_shingles(docs: DataFrame, width: int, least: int = 100, most: int =
     """The shingles of `least` documents or more, sorted, the most frequent last; if they are over `most`, the most frequent.
 
     Every shingle of the corpus is counted. So that a rare one costs little, tasks pass them on in sorted blocks,
-    by their first 16 bits, not in rows of their own.
+    by their first 15 bits, not in rows of their own.
     """
 
     def block(sets: list[np.ndarray]) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(sets), return_counts=True)
         counts = counts.astype(np.uint32)
-        blocks, begin = np.unique((values >> np.uint64(48)).astype(np.int32), return_index=True)
+        blocks, begin = np.unique((values >> np.uint64(49)).astype(np.int32), return_index=True)
         spans = list(zip(begin, [*begin[1:], len(values)], strict=True))
         columns = [pa.array([part[i:j].tobytes() for i, j in spans], pa.binary()) for part in (values, counts)]
         return pa.RecordBatch.from_arrays([pa.array(blocks), *columns], ["block", "shingles", "counts"])
@@ -54,8 +54,8 @@ def frequent_shingles(docs: DataFrame, width: int, least: int = 100, most: int =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, size = [], 0
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                new = shingle_hashes(batch.column(0).slice(begin, 1000).to_pylist(), width)
+            for begin in range(0, batch.num_rows, 500):
+                new = shingle_hashes(batch.column(0).slice(begin, 500).to_pylist(), width)
                 sets += new
                 size += sum(map(len, new))
                 if size >= _COUNTED:
@@ -76,7 +76,7 @@ def frequent_shingles(docs: DataFrame, width: int, least: int = 100, most: int =
             values, place = np.unique(np.concatenate([values, more]), return_inverse=True)
             counts = np.bincount(place, weights=np.concatenate([counts, n])).astype(np.int64)
             # Blocks come in order; only the last one can go on in the next batch.
-            last = values >> np.uint64(48) == values[-1:] >> np.uint64(48)
+            last = values >> np.uint64(49) == values[-1:] >> np.uint64(49)
             yield often(~last)
             values, counts = values[last], counts[last]
         yield often(np.ones(len(values), dtype=bool))
@@ -107,8 +107,8 @@ def set_features(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
+            for begin in range(0, batch.num_rows, 500):
+                part = batch.slice(begin, 500)
                 sets = shingle_hashes(part.column(2).to_pylist(), width)
                 sizes = np.array([len(s) for s in sets])
                 parity = np.zeros((len(sets), 8), dtype=np.int64)

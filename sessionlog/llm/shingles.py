@@ -16,7 +16,7 @@ _BYTE = _RANDOM.integers(1, 2**63, size=256, dtype=np.uint64)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 16
-_CHARACTERS = 1 << 22
+_CHARACTERS = 1 << 20
 _PLACE = _RANDOM.integers(1, 2**63, size=64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -54,7 +54,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def shingle_hashes(texts: list[str | None], width: int) -> list[np.ndarray]:
     """Sorted distinct shingle fingerprints of each text; none for a text without words.
 
-    Takes a few million characters at a time, so memory hardly depends on the number of texts.
+    Takes a million characters at a time, so memory hardly depends on the number of texts.
     """
     sets, begin, size = [], 0, 0
     for end, text in enumerate(texts, 1):
