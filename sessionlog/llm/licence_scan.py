@@ -1,6 +1,7 @@
 """Licence notices in texts, by a positional index of the rare words of known notices.
 
-How rare a word is, is counted over all texts. Each notice is known by its rarest words and where they stand in it.
+How rare a word is, is counted over all texts. Each notice is known by its rarest words and where they stand in it; a word
+that more than one text in a hundred has is left out, unless the notice has none that is rarer.
 A text's rare words are looked up there; if enough of them stand at the same distance from each other as in a notice,
 the text is a candidate, and it gets the notice's label if it also has the notice's key phrase. Phrases that
 name a licence by themselves are found wherever their words stand together.
@@ -87,7 +88,7 @@ def _starts(words: Column, phrase: str) -> Column:
     return F.when(F.array_contains(words, parts[0]), F.filter(F.sequence(F.lit(0), F.size(words)), here)).otherwise(F.array().cast("array<int>"))
 
 
-def find_licences(docs: DataFrame, rare_words: int = 4, least_share: float = 0.75) -> DataFrame:
+def find_licences(docs: DataFrame, rare_words: int = 4, least_share: float = 0.75, common: float = 0.01) -> DataFrame:
     """Licence phrases and notices in each row's `text` (null: empty).
 
     Returns doc_id, n_words, n_base (places of `PHRASES`), first_word and last_word (the first and last such place,
@@ -102,10 +103,11 @@ def find_licences(docs: DataFrame, rare_words: int = 4, least_share: float = 0.7
     facts = write_table(facts, "licence-words")
 
     counts = {row.word: row.n for row in facts.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
-    index = []
+    index, most = [], common * facts.count()
     for notice, (_, text, _) in enumerate(NOTICES):
         parts = text.split()
         rarest = sorted(set(parts), key=lambda w: (counts.get(w, 0), w))[:rare_words]
+        rarest = [word for word in rarest if counts.get(word, 0) <= most] or rarest[:1]
         index += [(notice, word, at, len(rarest)) for at, word in enumerate(parts) if word in rarest]
     postings = F.broadcast(spark.createDataFrame(index, "notice int, word string, place int, size int"))
     rare = F.array(*(F.lit(word) for word in sorted({word for _, word, _, _ in index})))

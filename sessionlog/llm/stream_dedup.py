@@ -10,11 +10,14 @@ Whoever shares a digest is then compared with the staying row byte by byte, thro
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlog.llm.links import broadcast_if_small
-from sessionlog.plans.storage import new_table_path
+from sessionlog.plans.storage import FileSystem, new_table_path
 
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLACE = ["file", "row"]
@@ -54,20 +57,25 @@ def _follow(spark: SparkSession, store: str) -> DataFrame:
     return last.select("text_sha256", "last.stays", "last.group_size")
 
 
-def deduplicate(docs: DataFrame, store: str | None = None) -> DataFrame:
+def deduplicate(docs: DataFrame, store: str | None = None, load: str | None = None) -> DataFrame:
     """Find the rows with equal texts; of each group the row with the smallest doc_id stays.
 
     `docs` must read files (Parquet), as rows are found again by file and row number; columns other than
     `doc_id` and `text` are ignored. Returns for each row: doc_id, keep_id, group_size, kept, text_sha256, file
     and row. Of repeated rows one stays. A row without doc_id stays only if all of its group lack one. With a
-    `store` of an earlier call, the result covers the rows of all calls. Raises if different texts share a digest.
+    `store` of an earlier call, the result covers the rows of all calls. Give each load of documents a name, `load`: a load that stopped
+    half-way can then be run again, and counts once. Raises if different texts share a digest.
     """
     spark = docs.sparkSession
     store = store or new_table_path(spark, "text-dedup")
     located = _located(docs)
-    located.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"), *_PLACE).write.mode("append").parquet(f"{store}/fingerprints")
+    landed = hashlib.sha256((load or uuid.uuid4().hex).encode()).hexdigest()[:32]
+    # A folder is marked as whole when all of it is written, and one with that mark is never written again.
+    if not FileSystem(spark, f"{store}/fingerprints").exists(f"load=of-{landed}/_SUCCESS"):
+        prints = located.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"), *_PLACE)
+        prints.write.mode("append").parquet(f"{store}/fingerprints/load=of-{landed}")
     state = _follow(spark, store)
-    rows = spark.read.parquet(f"{store}/fingerprints").join(state, "text_sha256")
+    rows = spark.read.parquet(f"{store}/fingerprints").drop("load").join(state, "text_sha256")
     rows = rows.withColumn("kept", (F.col("file") == F.col("stays.file")) & (F.col("row") == F.col("stays.row")))
     _compare_bytes(spark, rows.where("group_size > 1"))
     return rows.select("doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", "kept", "text_sha256", *_PLACE)

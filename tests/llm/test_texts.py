@@ -102,6 +102,12 @@ def test_deduplicate_equals_grouping_and_remembers(docs, spark, tmp_path):
     assert sorted(key((r.doc_id, r.keep_id, r.group_size, r.text_sha256)) for r in got) == want
 
 
+def test_a_load_counts_once(docs, tmp_path):
+    store = str(tmp_path / "store")
+    first, again = (sorted(map(key, deduplicate(docs, store, load="monday").collect())) for _ in range(2))
+    assert first == again and len(first) == docs.count()
+
+
 def test_token_counts_and_files_equal_the_tokenizer(docs, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     ids = {r.text: tokenizer.encode(r.text or "", add_special_tokens=False).ids for r in docs.collect()}
