@@ -20,9 +20,11 @@ from sessionlog.plans.storage import read_table, write_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a toxicity score below 0.7, by a model trained on the labelled ones."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    """Documents with a toxicity score below 0.7, by a model trained on the labelled ones.
+
+    A null text reads as empty; repeated rows have one score, so they stay or go together.
+    """
+    model = train_toxicity(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(toxicity_score(model, F.col("text")) < 0.7)
 
 
@@ -53,7 +55,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's place in training sequences."""
+    """Each document's place in training sequences, with an end id after it.
+
+    A null or empty text takes the place of its end id; repeated rows are packed as often as they occur.
+    """
     return packed(docs)
 
 
