@@ -134,7 +134,7 @@ def worker_cache(name: str, as_bytes: bool) -> PreTokenCache:
     """This worker's cache for one tokenizer: numbers of ids, or the ids as little-endian 32-bit integers."""
     encode = load_encoder(name)
     if as_bytes:
-        return PreTokenCache(lambda piece: struct.pack(f"<{len(ids := encode(piece))}I", *ids))
+        return PreTokenCache(lambda piece: struct.pack(f"<{len(ids := encode(piece))}I", *ids), most=1_000_000)
     return PreTokenCache(lambda piece: len(encode(piece)))
 
 
