@@ -158,10 +158,8 @@ def look_up(texts: pa.Array, encode: Callable[[str], object], known: PreTokenCac
 
 def frequent_pre_tokens(docs: DataFrame, text: str = "text", rows: int = 2_000, most: int = 20_000) -> list[str]:
     """The most frequent pre-tokens of some `rows` texts. Which they are matters for speed only: all others are encoded where they occur."""
-    some = docs.where(F.col(text).isNotNull()).select(text).limit(rows).toArrow().column(0)
-    counts: Counter[str] = Counter()
-    for chunk in some.chunks:
-        counts.update(pre_tokens(chunk).flatten().to_pylist())
+    some = [row[0] for row in docs.where(F.col(text).isNotNull()).select(text).take(rows)]
+    counts = Counter(pre_tokens(pa.array(some, pa.string())).flatten().to_pylist())
     return [word for word, _ in counts.most_common(most)]
 
 
