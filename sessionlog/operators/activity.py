@@ -1,4 +1,4 @@
-"""When sessions were active, and how long users stayed with what they opened."""
+"""When sessions were active, how long users stayed with what they opened, and what they newly open."""
 
 from __future__ import annotations
 
@@ -84,3 +84,42 @@ def document_dwell(parsed: DataFrame, ranges: list[tuple[int, int]] | None = Non
         (F.sum(F.col("seconds") * F.col("n")) / total).alias("mean_seconds"),
         F.percentile("seconds", 0.5, F.col("n")).alias("median_seconds"),
     )
+
+
+def longest_daily_silence(parsed: DataFrame) -> DataFrame:
+    """Per day, the longest time that starts on it in which no session logged anything (ties: the earliest).
+
+    Events are reduced to different seconds first, so a window holds one day's seconds at most; the last one of a day
+    looks ahead to the first one of the next day that has any. The last second of the log starts no silence.
+    """
+    timed = parsed.where((F.col("event_type") != "") & F.col("event_time").isNotNull())
+    seconds = write_table(timed.select("event_time", F.to_date("event_time").alias("day")).distinct(), "active_seconds")
+    days = seconds.groupBy("day").agg(F.min("event_time").alias("_first"))
+    # One row for each day of the calendar: a bounded window.
+    days = days.select("day", F.lead("_first").over(Window.orderBy("day")).alias("_next_day"))
+    later = F.lead("event_time").over(Window.partitionBy("day").orderBy("event_time"))
+    silences = seconds.select("day", "event_time", later.alias("_later")).join(days, on="day").select(
+        "day", F.col("event_time").alias("silence_start"), F.coalesce("_later", "_next_day").alias("silence_end")
+    )
+    lasting = C.wall_seconds("silence_end") - C.wall_seconds("silence_start")
+    longest = silences.where("silence_end IS NOT NULL").groupBy("day").agg(
+        F.min_by(F.struct("silence_start", "silence_end", lasting.alias("seconds")), F.struct(-lasting, "silence_start")).alias("s")
+    )
+    return longest.select("day", "s.*")
+
+
+def trending_documents(daily_opens: DataFrame, days: int = 7, most: int = 20) -> DataFrame:
+    """Per day, the `most` documents whose opens rose most above their daily average of the `days` before.
+
+    ``daily_opens`` has ``document_id, opening_date, opens``; a day without a row counts as 0. The first `days` days of the
+    log have no whole past and are left out. Ties share a rank and all of them stay. Rises are compared as whole numbers,
+    and every task keeps only its own leading documents of a day before the shuffle.
+    """
+    dated = write_table(daily_opens.where("opening_date IS NOT NULL"), "daily_opens")
+    past = Window.partitionBy("document_id").orderBy(F.unix_date("opening_date")).rangeBetween(-days, -1)
+    opens = dated.select("opening_date", "document_id", "opens", F.coalesce(F.sum("opens").over(past), F.lit(0)).alias("previous_opens"))
+    begin = dated.agg(F.min("opening_date")).scalar()
+    rise = F.col("opens") * days - F.col("previous_opens")
+    rising = opens.where((F.date_diff("opening_date", begin) >= days) & (rise > 0))
+    rank = F.rank().over(Window.partitionBy("opening_date").orderBy(rise.desc()))
+    return rising.withColumn("rank", rank).where(F.col("rank") <= most).withColumn("rank", F.col("rank").cast("long"))

@@ -105,3 +105,23 @@ def compare_scopes(by_date: DataFrame, global_facts: DataFrame) -> DataFrame:
         )
         .where(F.col("by_date_rows") != F.col("global_rows"))
     )
+
+
+def value_distributions(facts: DataFrame, name: str) -> DataFrame:
+    """One row per fact column: rows, NULLs, different values and the most frequent value (ties: the smallest text).
+
+    Values are counted before they are compared, so only one row for each different value crosses the second shuffle.
+    A column of an empty table has a row of zeros.
+    """
+    texts = facts.select(*(F.col(c).cast("string").alias(c) for c in FACT_COLUMNS))
+    values = texts.unpivot([], FACT_COLUMNS, "column_name", "value")
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    columns = facts.sparkSession.createDataFrame([(c, None, 0) for c in FACT_COLUMNS], counts.schema)
+    n, present = F.col("n"), F.col("value").isNotNull()
+    return counts.unionByName(columns).groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(present, 0).otherwise(n)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.min_by("value", F.when(present, F.struct(-n, "value"))).alias("top_value"),
+        F.coalesce(F.max(F.when(present, n)), F.lit(0)).alias("top_count"),
+    ).select(F.lit(name).alias("fact_table"), "*")

@@ -24,6 +24,7 @@ from sessionlog.operators import quality as Q
 from sessionlog.operators import reports as R
 from sessionlog.operators import searches as S
 from sessionlog.operators import sketches as K
+from sessionlog.operators import suggestions as G
 from sessionlog.operators.graph import document_components
 from sessionlog.operators.parse import PARSED_COLUMNS, parse_lines
 from sessionlog.plans.pipeline import LogPipeline
@@ -562,6 +563,24 @@ def merge_daily_document_counts(
     return merge_counts(spark, existing, new_counts, root, load_id or f"{tables_dir.rstrip('/')}/search_log_lines")
 
 
+def rebuild_document_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Recount the session-scope daily counts from session files and line feed, and replace ``doc_day_counts``.
+
+    A session's lines come from its file if that gives any, else from the feed: the two may number lines differently.
+    The new table is kept under ``target``. Returns the old and the new count of every key of either table.
+    """
+    from sessionlog.plans.storage import new_table_path
+    from sessionlog.streaming.incremental import compare_counts, replace_counts
+
+    archived = ingest_files(SF.read_session_files(spark, tables_dir)).lines
+    fed = _lines(spark, tables_dir).join(archived.select("file_no").distinct(), on="file_no", how="left_anti")
+    lines = write_table(archived.unionByName(fed.select(*archived.columns)), "all_lines")
+    counts = R.daily_document_counts(LogPipeline(lines).clean_by_session)
+    existing = spark.read.parquet(f"{tables_dir.rstrip('/')}/doc_day_counts.parquet")
+    table = replace_counts(spark, existing, counts, target or new_table_path(spark, "document_counts"))
+    return compare_counts(existing, table).drop("loaded_at")
+
+
 # Added reports -----------------------------------------------------------------
 
 def session_search_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -602,3 +621,36 @@ def robot_session_removal_effect(spark: SparkSession, tables_dir: str) -> DataFr
     lines = write_table(_lines(spark, tables_dir), "log_lines")
     robots = write_table(_robot_scores(lines).where("is_robot").select("file_no"), "robot_sessions")
     return A.counts_without_robots(LogPipeline(lines).clean_by_session, robots)
+
+
+def query_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each beginning of a quick search, the ten texts searched in most sessions, to complete what users type."""
+    parsed = parse_lines(_lines(spark, tables_dir))
+    return G.query_completions(parsed.where("event_type = 'QS'"))
+
+
+def query_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each query text, the text one edit away that found documents more often, to offer "did you mean"."""
+    return G.query_corrections(log_pipeline(spark, tables_dir).outcomes)
+
+
+def document_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weighted words by which users find each document, to enrich its entry in the search index."""
+    return G.document_search_terms(query_document_opens(spark, tables_dir))
+
+
+def trending_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the 20 documents whose opens rose most above their average of the week before."""
+    return T.trending_documents(daily_document_opens(spark, tables_dir))
+
+
+def longest_daily_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the longest time without a line of any session, to find breakdowns that distort the reports."""
+    return T.longest_daily_silence(parse_lines(_lines(spark, tables_dir)))
+
+
+def fact_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the values of each fact column are distributed before and after the anomaly filter of the date scope."""
+    pipe = log_pipeline(spark, tables_dir)
+    before = Q.value_distributions(pipe.facts_by_date, "facts_by_date")
+    return before.unionByName(Q.value_distributions(pipe.clean_by_date, "clean_facts_by_date"))

@@ -422,6 +422,57 @@ SELECT opening_date, search_type, count(*) AS searches, count(best) AS found,
     avg(coalesce(1 / best, 0)) AS mean_reciprocal_rank
 FROM outcomes LEFT JOIN best USING (file_no, line_no) WHERE shown > 0 GROUP BY ALL"""
 
+_NORMAL_TEXT = r"trim(regexp_replace(lower(search_query), '[\x09-\x0D\x20\x{A0}]+', ' ', 'g'), ' ')"
+QUERY_COMPLETIONS_SQL = "WITH " + _PARSED + f""", texts AS (
+    SELECT {_NORMAL_TEXT} AS completion, count(DISTINCT file_no) AS sessions
+    FROM parsed WHERE event_type = 'QS' GROUP BY 1
+), begun AS (
+    SELECT left(completion, n) AS prefix, completion, sessions
+    FROM texts, range(1, 21) r(n) WHERE n <= length(completion)
+)
+SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY sessions DESC, completion) AS rank, completion, sessions
+FROM begun QUALIFY rank <= 10"""
+DOCUMENT_SEARCH_TERMS_SQL = f"""WITH opened AS ({QUERY_DOCUMENT_OPENS_SQL}), terms AS (
+    SELECT document_id, word, sum(opens) AS opens FROM (
+        SELECT document_id, opens, unnest(list_distinct(regexp_extract_all(lower(search_query), '[\\p{{L}}\\p{{N}}]+'))) AS word
+        FROM opened
+    ) GROUP BY ALL
+)
+SELECT document_id, word, CAST(opens AS BIGINT) AS opens,
+    opens * ln((SELECT count(DISTINCT document_id) FROM opened) / count(*) OVER (PARTITION BY word)) AS weight
+FROM terms"""
+TRENDING_DOCUMENTS_SQL = f"""WITH daily AS (SELECT * FROM ({DAILY_DOCUMENT_OPENS_SQL}) WHERE opening_date IS NOT NULL), rises AS (
+    SELECT opening_date, document_id, opens, CAST(coalesce((
+        SELECT sum(p.opens) FROM daily p
+        WHERE p.document_id = d.document_id AND p.opening_date BETWEEN d.opening_date - 7 AND d.opening_date - 1
+    ), 0) AS BIGINT) AS previous_opens FROM daily d
+)
+SELECT *, rank() OVER (PARTITION BY opening_date ORDER BY 7 * opens - previous_opens DESC) AS rank
+FROM rises WHERE opening_date >= (SELECT min(opening_date) FROM daily) + 7 AND 7 * opens > previous_opens
+QUALIFY rank <= 20"""
+LONGEST_DAILY_SILENCE_SQL = "WITH " + _PARSED + """, times AS (
+    SELECT DISTINCT event_time AS a FROM parsed WHERE event_type <> '' AND event_time IS NOT NULL
+), silences AS (SELECT a, lead(a) OVER (ORDER BY a) AS b FROM times)
+SELECT CAST(a AS DATE) AS day, a AS silence_start, b AS silence_end, date_diff('second', a, b) AS seconds
+FROM silences WHERE b IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CAST(a AS DATE) ORDER BY b - a DESC, a) = 1"""
+
+
+def _distribution(table: str, name: str, column: str) -> str:
+    """Profile of one fact column."""
+    counts = f"(SELECT CAST({column} AS VARCHAR) AS v, count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY 1)"
+    return f"""SELECT '{name}' AS fact_table, '{column}' AS column_name, count(*) AS row_count,
+    count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
+    (SELECT v FROM {counts} ORDER BY n DESC, v LIMIT 1) AS top_value,
+    coalesce((SELECT max(n) FROM {counts}), 0) AS top_count FROM {table}"""
+
+
+FACT_DISTRIBUTIONS_SQL = FACTS_BY_DATE_CTE + _ANOMALY_CLEAN + " " + " UNION ALL ".join(
+    _distribution(table, name, column)
+    for table, name in (("facts", "facts_by_date"), ("clean", "clean_facts_by_date"))
+    for column in ("document_id", "search_type", "is_doc_open", "search_query", "opening_date")
+)
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "parse_log_lines": PARSE_LOG_LINES_SQL,
@@ -482,4 +533,9 @@ REFERENCE_SQL = {
     "search_records": SEARCH_RECORDS_SQL,
     "query_zero_result_texts": QUERY_ZERO_RESULT_TEXTS_SQL,
     "search_ranking_quality": SEARCH_RANKING_QUALITY_SQL,
+    "query_completions": QUERY_COMPLETIONS_SQL,
+    "document_search_terms": DOCUMENT_SEARCH_TERMS_SQL,
+    "trending_documents": TRENDING_DOCUMENTS_SQL,
+    "longest_daily_silence": LONGEST_DAILY_SILENCE_SQL,
+    "fact_distributions": FACT_DISTRIBUTIONS_SQL,
 }

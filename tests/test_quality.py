@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from sessionlog.functions.patterns import CARD, QUICK
 from sessionlog.operators import quality as Q
 
@@ -37,3 +39,15 @@ def test_compare_scopes_groups_nulls(spark):
     b = _facts(spark, [("X_1", None, False, None), ("X_1", None, False, None), ("Y_1", QUICK, True, "q")])
     out = {(r.document_id, r.by_date_rows, r.global_rows) for r in Q.compare_scopes(a, b).collect()}
     assert out == {("X_1", 1, 2), ("Y_1", 0, 1)}
+
+
+def test_value_distributions(spark):
+    day = dt.date(2024, 3, 1)
+    schema = "document_id string, search_type string, is_doc_open boolean, search_query string, opening_date date"
+    facts = spark.createDataFrame([("B_1", None, True, "я", day), ("A_1", None, False, "я", None), ("A_1", None, True, "a", None), ("B_1", None, True, "", day)], schema)
+    assert {tuple(r)[1:] for r in Q.value_distributions(facts, "facts").collect()} == {
+        ("document_id", 4, 0, 2, "A_1", 2), ("search_type", 4, 4, 0, None, 0), ("is_doc_open", 4, 0, 2, "true", 3),
+        ("search_query", 4, 0, 3, "я", 2), ("opening_date", 4, 2, 1, "2024-03-01", 2),
+    }
+    empty = Q.value_distributions(facts.limit(0), "facts").collect()
+    assert len(empty) == 5 and {tuple(r)[2:] for r in empty} == {(0, 0, 0, None, 0)}

@@ -139,3 +139,24 @@ def test_effect_of_robots_on_real_logs(spark, data_root):
     effect = jobs.robot_session_removal_effect(spark, tables).collect()
     assert {tuple(r)[:3] for r in effect} == counts and len(effect) == len(counts)
     assert all(r.openings_without_robots <= r.openings_count for r in effect) and any(r.openings_without_robots < r.openings_count for r in effect)
+
+
+def test_longest_silence(pipeline):
+    at = lambda day, *time: dt.datetime(2024, 3, day, *time)
+    # The third of March has no line, so the silence that covers it belongs to the second.
+    first, second = (at(1, 10, 0, 30), at(1, 23, 59, 50)), (at(2, 0, 0, 20), at(4, 12))
+    got = rows(T.longest_daily_silence(pipeline.parsed))
+    assert got == [(a.date(), a, b, int((b - a).total_seconds())) for a, b in (first, second)]
+    assert T.longest_daily_silence(pipeline.parsed.limit(0)).count() == 0
+
+
+def test_trending_documents(spark):
+    opens = [("OLD_1", 1, 7), ("OLD_1", 8, 1), ("UP_1", 2, 6), ("UP_1", 8, 1), ("UP_1", 9, 3), ("NEW_1", 9, 3), ("LOW_1", 9, 1), ("TIE_1", 9, 1), ("LAST_1", 9, 1), ("OLD_1", 9, 1)]
+    table = [(doc, DAY.replace(day=day), n) for doc, day, n in opens] + [("OLD_1", None, 99)]
+    got = rows(T.trending_documents(spark.createDataFrame(table, "document_id string, opening_date date, opens long"), most=3))
+    eighth, ninth = DAY.replace(day=8), DAY.replace(day=9)
+    # On the eighth OLD_1 stays at its average; on the ninth three documents share the third rank, OLD_1 is one behind.
+    assert got == sorted([
+        (eighth, "UP_1", 1, 6, 1), (ninth, "NEW_1", 3, 0, 1), (ninth, "UP_1", 3, 7, 2),
+        (ninth, "LOW_1", 1, 0, 3), (ninth, "TIE_1", 1, 0, 3), (ninth, "LAST_1", 1, 0, 3),
+    ], key=repr)
