@@ -63,6 +63,28 @@ def _edit_keys(text: Column) -> Column:
     return F.array_compact(F.concat(empty, F.transform(places, filled), F.transform(places, swapped)))
 
 
+def _half_keys(text: Column) -> Column:
+    """A few keys of which two texts one edit apart share at least one: an edit leaves the first or the last half as it was.
+
+    Halves are those of the shorter text, so each text has keys for a partner of its own length or more, and for a shorter one.
+    """
+    digits = F.regexp_replace(text, "[^0-9]", "")
+
+    def key(shorter: Column, side: str) -> Column:
+        half = F.greatest(F.floor((shorter - 1) / 2), F.lit(0)).cast("int")
+        kept = F.substring(text, F.lit(1), half) if side == "first" else F.substring(text, F.length(text) - half + 1, half)
+        return F.unhex(F.md5(F.concat_ws(":", shorter.cast("string"), F.lit(side), digits, kept)))
+
+    return F.array(*(key(F.length(text) - less, side) for less in (0, 1) for side in ("first", "last")))
+
+
+def _with_possible_neighbour(found: DataFrame) -> DataFrame:
+    """The texts that share a half with one of another count; most long texts do not, and their many edits need no keys."""
+    halves = found.select("id", "found", F.explode(_half_keys(F.col("text"))).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("found").alias("least"), F.max("found").alias("most")).where("least < most")
+    return found.join(halves.join(shared, on="half", how="left_semi"), on="id", how="left_semi")
+
+
 def query_corrections(outcomes: DataFrame) -> DataFrame:
     """For each text, the text one edit away whose searches found documents most often, if more often than its own.
 
@@ -75,7 +97,7 @@ def query_corrections(outcomes: DataFrame) -> DataFrame:
     found = texts.groupBy("text").agg(F.count(F.when(F.col("shown") > 0, 1)).alias("found"))
     found = write_table(found.orderBy("text").select(F.monotonically_increasing_id().alias("id"), "text", "found"), "query_texts")
 
-    keys = found.select("id", "found", F.explode(_edit_keys(F.col("text"))).alias("key"))
+    keys = _with_possible_neighbour(found).select("id", "found", F.explode(_edit_keys(F.col("text"))).alias("key"))
     standing = F.struct("found", (-F.col("id")).alias("before"))
     offers = keys.select("id", "found", F.max(standing).over(Window.partitionBy("key")).alias("best"))
     best = offers.where("best.found > found").groupBy("id").agg(F.max("best").alias("best"))
