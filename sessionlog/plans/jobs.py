@@ -44,6 +44,11 @@ def log_pipeline(spark: SparkSession, tables_dir: str) -> LogPipeline:
     return LogPipeline(dedup_lines(feed, with_arrival=False), stats_source=feed)
 
 
+def _parsed_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed lines for a job that reads them in one pass, so they are not written first."""
+    return LogPipeline(dedup_lines(read_log_lines(spark, tables_dir), with_arrival=False), materialize=False).parsed
+
+
 # Lines ---------------------------------------------------------------------
 
 def dedup_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def dedup_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct line parsed into typed columns (``$0`` lines dropped)."""
-    return log_pipeline(spark, tables_dir).parsed.select(*PARSED_COLUMNS)
+    return _parsed_once(spark, tables_dir).select(*PARSED_COLUMNS)
 
 
 def gated_open_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,22 +283,22 @@ def query_refinements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def query_search_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches and searching sessions per search type and non-blank query text."""
-    return A.query_search_counts(log_pipeline(spark, tables_dir).parsed)
+    return A.query_search_counts(_parsed_once(spark, tables_dir))
 
 
 def daily_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches and searching sessions per day and search type."""
-    return A.daily_search_volume(log_pipeline(spark, tables_dir).parsed)
+    return A.daily_search_volume(_parsed_once(spark, tables_dir))
 
 
 def hourly_open_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timed open lines per day and hour of the day."""
-    return A.hourly_open_counts(log_pipeline(spark, tables_dir).parsed)
+    return A.hourly_open_counts(_parsed_once(spark, tables_dir))
 
 
 def repeat_opens_in_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents found on two or more open lines of one session."""
-    return A.repeat_opens_in_session(log_pipeline(spark, tables_dir).parsed)
+    return A.repeat_opens_in_session(_parsed_once(spark, tables_dir))
 
 
 def result_cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,7 +374,7 @@ def approx_distinct_documents_per_day(spark: SparkSession, tables_dir: str) -> D
 
 def approx_distinct_queries_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Theta-sketch estimate of distinct searched query texts per day."""
-    parsed = log_pipeline(spark, tables_dir).parsed
+    parsed = _parsed_once(spark, tables_dir)
     searched = parsed.where(S.is_search() & ~C.is_blank("search_query"))
     return K.approx_distinct_per_group(searched, "opening_date", "search_query", "queries")
 
