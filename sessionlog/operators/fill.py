@@ -51,6 +51,11 @@ def key_ranges(df: DataFrame, order: Sequence[str]) -> list[tuple[int, int]] | N
     return [(int(low), int(high)) for low, high in zip(row[::2], row[1::2], strict=True)]
 
 
+def fits_one_window(ranges: list[tuple[int, int]] | None, fan_bits: int = DEFAULT_FAN_BITS) -> bool:
+    """Whether the last order column has so few values that rows alike in the others fill in a single window."""
+    return bool(ranges) and (ranges[-1][1] - ranges[-1][0]).bit_length() <= fan_bits
+
+
 def _steps(bits: list[int], fan_bits: int) -> list[tuple[int, int, int]]:
     """Tree steps from leaf to root as (key column, shift before, shift after)."""
     steps = []
@@ -113,8 +118,11 @@ def forward_fill(
         for (j, s), n in zip(level_key(1), names(1))
     ]
     rows = base.select("*", *level1)
-    leaf_order = knames[steps[0][0]]
-    w_leaf = Window.partitionBy(*scope, *names(1)).orderBy(leaf_order).rowsBetween(
+    # Named by their own columns where these are whole keys, so that rows which are already dealt out and sorted by
+    # them, such as those of deduplicated sessions, are neither shuffled nor sorted again.
+    leaf_order = order[steps[0][0]]
+    blocks = [n if s else order[j] for (j, s), n in zip(level_key(1), names(1))]
+    w_leaf = Window.partitionBy(*scope, *blocks).orderBy(leaf_order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = rows.select("*", *[F.last(v, ignorenulls=True).over(w_leaf).alias(f"_loc_{v}") for v in values])
@@ -122,7 +130,7 @@ def forward_fill(
         return local.select(*[F.col(f"_loc_{c}").alias(c) if c in values else F.col(c) for c in columns])
 
     # 2. Up-sweep: block summaries and earlier-sibling values per level.
-    local = write_table(local.drop(*values, *knames[:-1]), "leaf_fill")
+    local = write_table(local.drop(*values, *knames), "leaf_fill")
     last_row = [F.max_by(F.col(f"_loc_{v}"), F.col(leaf_order)).alias(v) for v in values]
     summary = write_table(local.groupBy(*scope, *names(1)).agg(*last_row), "leaf_summaries")
 

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlog.functions import columns as C
@@ -38,30 +38,25 @@ def impressions(spans: DataFrame) -> DataFrame:
     counts as opened when an open line of the same span lists it. The query is
     the span's latest text: a card search has it on the field lines after its
     header. Searches without any text are left out, as they share no query.
+    All of it is found within the session, so lines that are dealt out by session are not shuffled again.
     """
-    owned = spans.where(F.col("search_line_no").isNotNull())
-    texts = owned.where(F.col("search_query").isNotNull())
-    searches = texts.groupBy("file_no", "search_line_no").agg(
-        F.max("search_type").alias("search_type"),
-        F.max_by("search_query", F.when(~C.is_blank("search_query"), F.col("line_no"))).alias("search_query"),
-    ).where(F.col("search_query").isNotNull())
-    shown = owned.where((F.col("line_no") != F.col("search_line_no")) & is_result_line()).select(
-        "file_no", "search_line_no", "line_no",
-        F.posexplode(C.nonempty_ids()).alias("_pos", "document_id"),
-    ).withColumn("position", (F.col("_pos") + 1).cast("long")).drop("_pos")
-    opened = (
-        owned.where(F.col("event_type") == "DOC_OPEN")
-        .select("file_no", "search_line_no", F.explode(C.nonempty_ids()).alias("document_id"))
-        .distinct()
-        .withColumn("opened", F.lit(1))
+    search = Window.partitionBy("file_no", "search_line_no")
+    of_document = Window.partitionBy("file_no", "search_line_no", "document_id")
+    has_text = F.col("search_query").isNotNull()
+    is_open = F.col("event_type") == "DOC_OPEN"
+    is_shown = (F.col("line_no") != F.col("search_line_no")) & is_result_line()
+    searched = spans.where(F.col("search_line_no").isNotNull()).select(
+        "file_no", "search_line_no", "line_no", is_open.alias("_open"), is_shown.alias("_shown"), C.nonempty_ids().alias("_ids"),
+        F.max(F.when(has_text, F.col("search_type"))).over(search).alias("search_type"),
+        F.max_by("search_query", F.when(~C.is_blank("search_query"), F.col("line_no"))).over(search).alias("search_query"),
+    )
+    documents = searched.where(F.col("search_query").isNotNull() & (F.col("_open") | F.col("_shown"))).select(
+        "file_no", "search_line_no", "line_no", "search_type", "search_query", "_open", F.posexplode("_ids").alias("_pos", "document_id")
     )
-    return (
-        shown.join(searches, on=["file_no", "search_line_no"], how="inner")
-        .join(opened, on=["file_no", "search_line_no", "document_id"], how="left")
-        .select(
-            "file_no", "search_line_no", "line_no", "position", "document_id", "search_type", "search_query",
-            F.coalesce("opened", F.lit(0)).cast("double").alias("opened"),
-        )
+    opened = F.max(F.col("_open").cast("double")).over(of_document)
+    return documents.withColumn("opened", opened).where(~F.col("_open")).select(
+        "file_no", "search_line_no", "line_no", (F.col("_pos") + 1).cast("long").alias("position"),
+        "document_id", "search_type", "search_query", "opened",
     )
 
 

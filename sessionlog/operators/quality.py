@@ -10,7 +10,7 @@ execution broadcasts when small or splits when skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlog.operators.facts import FACT_COLUMNS
@@ -79,11 +79,30 @@ def active_sessions(parsed: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_active_sessions(parsed: DataFrame) -> DataFrame:
+    """Lines of the sessions that :func:`active_sessions` lists, found without a join.
+
+    Holds each session in one task, so it is meant for sessions of bounded length.
+    """
+    session = Window.partitionBy("file_no")
+    marked = parsed.select(
+        "*",
+        F.bool_or(F.col("event_type") == "DOC_OPEN").over(session).alias("_opens"),
+        F.bool_or(F.col("event_type").isin("QS", "CARD_SEARCH_START")).over(session).alias("_searches"),
+    )
+    return marked.where("file_no IS NOT NULL AND _opens AND _searches").select(*parsed.columns)
+
+
+def known_context(facts: DataFrame) -> DataFrame:
+    """Rows with a type and a query."""
+    return facts.where(F.col("search_type").isNotNull() & F.col("search_query").isNotNull())
+
+
 def remove_inactive_sessions(facts: DataFrame, parsed: DataFrame) -> DataFrame:
     """Session-scope cleaning: drop sessions without an open or a search, then rows
     without a type or a query."""
     return (
-        facts.where(F.col("search_type").isNotNull() & F.col("search_query").isNotNull())
+        known_context(facts)
         .join(active_sessions(parsed), on="file_no", how="left_semi")
         .select(*facts.columns)
     )

@@ -31,7 +31,7 @@ def first_delivered_log() -> Column:
     return F.min_by("log", F.struct("received_at", "log"))
 
 
-def dedup_lines(feed: DataFrame, with_arrival: bool = True) -> DataFrame:
+def dedup_lines(feed: DataFrame, with_arrival: bool = True, by_session: bool = False) -> DataFrame:
     """One row per distinct (file_no, line_no).
 
     Columns: ``file_no, line_no, log`` (the first delivery's text) and, with
@@ -40,7 +40,13 @@ def dedup_lines(feed: DataFrame, with_arrival: bool = True) -> DataFrame:
     would gain nothing: rows are sorted once, by line and arrival, and carry
     their text once. The key is the line, so even a session that holds a large
     share of all rows is spread over all tasks.
+
+    With ``by_session`` a session's lines stay in one task, for jobs that go on
+    to work within sessions: these need no further shuffle. It is meant for
+    sessions of bounded length.
     """
+    if by_session:
+        feed = feed.repartition("file_no")
     line = Window.partitionBy(*LINE_KEY)
     rows = feed.select(*LINE_KEY, "log", "received_at", F.row_number().over(line.orderBy("received_at", "log")).alias("_copy"))
     if with_arrival:
