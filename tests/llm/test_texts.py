@@ -10,6 +10,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,7 +20,7 @@ from sessionlog.llm.secret_scan import Rule, find_secrets, trigram_query
 from sessionlog.llm.shingles import shingle_hashes
 from sessionlog.llm.stream_dedup import deduplicate
 from sessionlog.llm.token_files import BLOCK, decode_ids, encode_ids, read_token_files, write_token_files
-from sessionlog.llm.tokens import frequent_pre_tokens, token_count
+from sessionlog.llm.tokens import PreTokenCache, frequent_pre_tokens, token_count, words_encoder
 from sessionlog.plans.storage import write_table
 
 SCHEMA = "doc_id long, text string, kept string, n long"
@@ -179,3 +180,14 @@ def test_notices_of_common_licences(spark):
     }
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
     assert {r.doc_id: r.labels for r in find_licences(docs).collect()} == dict(enumerate(notices.values()))
+
+
+def test_new_words_are_encoded_together(tokenizer_path):
+    tokenizer, alone = Tokenizer.from_file(tokenizer_path), []
+    ids = lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids
+    known = PreTokenCache(lambda piece: alone.append(piece) or ids(piece), encode_words=words_encoder(tokenizer), split=lambda row, begin: [part.tolist() for part in np.split(row, begin[1:])])
+    plain = ["a", "unheardofword", "Thé,", "élève.'", "end.\nNext;", "end\nÀ"]
+    odd = ["<|endoftext|>", "it's", "two\n\nlines", "1st", "×"]
+    for _ in range(2):
+        assert known.values_of(pa.array(odd + plain)) == [ids(" " + word) for word in odd + plain]
+    assert alone == [" " + word for word in odd]
