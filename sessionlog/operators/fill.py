@@ -32,6 +32,7 @@ keys its window was partitioned by, so the larger side is never shuffled again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,11 +155,16 @@ def forward_fill(
     summary = write_table(local.groupBy(*scope, *names(1)).agg(*last_row), "leaf_summaries")
 
     def inherit(carry: DataFrame) -> DataFrame:
-        """Each row's own leaf value, or else what its block inherits."""
-        filled = local.join(carry, on=[*scope, *names(1)], how="left")
-        return filled.select(
+        """Each row's own leaf value, or else what its block inherits.
+
+        Rows that lack no value inherit nothing, so only the others are shuffled for the join.
+        """
+        lacking = reduce(Column.__or__, [F.col(f"_loc_{v}").isNull() for v in values])
+        filled = local.where(lacking).join(carry, on=[*scope, *names(1)], how="left")
+        whole = local.where(~lacking).select(*[F.col(f"_loc_{c}").alias(c) if c in values else F.col(c) for c in columns])
+        return whole.unionByName(filled.select(
             *[F.coalesce(F.col(f"_loc_{c}"), F.col(f"_in_{c}")).alias(c) if c in values else F.col(c) for c in columns]
-        )
+        ))
 
     if summary.count() <= 2**fan_bits:
         w = Window.partitionBy(*scope).orderBy(*names(1)).rowsBetween(Window.unboundedPreceding, -1)

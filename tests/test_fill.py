@@ -92,3 +92,11 @@ def test_input_is_read_once(spark, monkeypatch, tmp_path):
         reading = [step for step in steps if any("/input/" in file for file in step.inputFiles())]
         assert len(reading) == 1
         assert reading[0]._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_rows_that_lack_no_value_are_not_joined(spark):
+    df = spark.createDataFrame([(f, i, "a" if i % 3 else None) for f in range(9) for i in range(9)], "f long, i long, v string")
+    filled = forward_fill(df, ["v"], ["f", "i"], fan_bits=2)
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNull(_loc_v)" in plan and "PushedFilters: [IsNotNull(_loc_v)" in plan
+    assert sorted(map(str, filled.collect())) == sorted(map(str, fill_plain(df, ["v"], ["f", "i"]).collect()))
