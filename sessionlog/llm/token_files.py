@@ -37,7 +37,9 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     width = np.zeros(blocks * BLOCK + PER_WORD[0], dtype=np.uint8)
     width[: len(ids)] = np.searchsorted(np.uint64(1) << BITS.astype(np.uint64), ids, side="right")
     # The selector at each place: the fullest word whose ids all fit and lie in the same block.
-    left = np.minimum(BLOCK - np.arange(len(ids)) % BLOCK, len(ids) - np.arange(len(ids)))
+    left = np.tile(np.arange(BLOCK, 0, -1, dtype=np.uint16), blocks)[: len(ids)]
+    last = (blocks - 1) * BLOCK
+    left[last:] = np.arange(len(ids) - last, 0, -1)
     choice = np.where(width[: len(ids)] < len(BITS), len(BITS) - 1, ESCAPE).astype(np.uint8)
     tallest, reach = width[: len(ids)].copy(), 1
     for selector in range(len(BITS) - 2, -1, -1):
@@ -47,9 +49,9 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         fits = (tallest <= selector) & (left >= reach)
         if not fits.any():
             break
-        choice[fits] = selector
+        np.putmask(choice, fits, selector)
     # All blocks advance together, one word at a time.
-    step = np.append(PER_WORD, [0, 1])[choice]
+    step = np.append(PER_WORD, [0, 1]).astype(np.uint8)[choice]
     at = np.arange(blocks) * BLOCK
     end = np.minimum(at + BLOCK, len(ids))
     chosen = np.zeros(len(ids), dtype=bool)
@@ -69,9 +71,10 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if s == ESCAPE:
             words[where[rows] + 1] = ids[place[rows]]
             continue
-        value = np.zeros(rows.sum(), dtype=np.uint64)
-        for k in range(PER_WORD[s]):
-            value |= ids[place[rows] + k] << np.uint64(k * BITS[s])
+        start = place[rows]
+        value = ids[start]
+        for k in range(1, PER_WORD[s]):
+            value |= ids[start + k] << np.uint64(k * BITS[s])
         words[where[rows]] |= value
     return words, where[np.searchsorted(place, np.arange(blocks) * BLOCK)]
 

@@ -56,6 +56,15 @@ def pre_tokens(texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays([parts, cut]).take(pa.array(place))
 
 
+@lru_cache(1)
+def read_tokenizer(path: str) -> Tokenizer:
+    """A file of the tokenizers library. Kept, as several encoders use it and each copy takes tens of megabytes."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def read_encoder(path: str) -> Callable[[str], list[int]]:
     """The function from text to ids of a tokenizer file: `.json` of the tokenizers library, or `.tiktoken` ranks.
 
@@ -65,10 +74,7 @@ def read_encoder(path: str) -> Callable[[str], list[int]]:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return piece_encoder(tokenizer)
+    return piece_encoder(read_tokenizer(path))
 
 
 @cache
@@ -157,7 +163,7 @@ def words_encoder(tokenizer: Tokenizer) -> WordsEncoder | None:
 @cache
 def load_words_encoder(name: str) -> WordsEncoder | None:
     """The `words_encoder` of a file that was sent to every executor, if it has one."""
-    return words_encoder(Tokenizer.from_file(SparkFiles.get(name))) if name.endswith(".json") else None
+    return words_encoder(read_tokenizer(SparkFiles.get(name))) if name.endswith(".json") else None
 
 
 class PreTokenCache(dict):
@@ -202,7 +208,10 @@ class PreTokenCache(dict):
             self.update(zip(texts[plain], found, strict=True))
             for i, value in zip(plain.tolist(), found, strict=True):
                 values[i] = value
-        return [self[text] if value is None else value for text, value in zip(texts, values, strict=True)]
+        if len(plain) < len(new):
+            for i in np.setdiff1d(new, plain, assume_unique=True).tolist():
+                values[i] = self[texts[i]]
+        return values
 
 
 def _bytes_of_words(ids: np.ndarray, begin: np.ndarray) -> list[bytes]:

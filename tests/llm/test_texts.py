@@ -20,7 +20,7 @@ from sessionlog.llm.secret_scan import Rule, find_secrets, trigram_query
 from sessionlog.llm.shingles import shingle_hashes
 from sessionlog.llm.stream_dedup import deduplicate
 from sessionlog.llm.token_files import BLOCK, decode_ids, encode_ids, read_token_files, write_token_files
-from sessionlog.llm.tokens import PreTokenCache, frequent_pre_tokens, token_count, words_encoder
+from sessionlog.llm.tokens import PreTokenCache, frequent_pre_tokens, read_tokenizer, token_count, words_encoder
 from sessionlog.plans.storage import write_table
 
 SCHEMA = "doc_id long, text string, kept string, n long"
@@ -191,3 +191,7 @@ def test_new_words_are_encoded_together(tokenizer_path):
     for _ in range(2):
         assert known.values_of(pa.array(odd + plain)) == [ids(" " + word) for word in odd + plain]
     assert alone == [" " + word for word in odd]
+
+
+def test_encoders_share_one_tokenizer(tokenizer_path):
+    assert read_tokenizer(tokenizer_path) is read_tokenizer(tokenizer_path)
