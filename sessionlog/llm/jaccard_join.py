@@ -44,8 +44,13 @@ def frequent_shingles(docs: DataFrame, width: int, least: int = 100, most: int =
     """
 
     def block(sets: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(sets), return_counts=True)
-        counts = counts.astype(np.uint32)
+        """The different shingles of the sets with their counts; empties the list. Sorts in place, to hold few copies."""
+        every = np.concatenate(sets)
+        sets.clear()
+        every.sort()
+        begin = np.flatnonzero(np.append(True, every[1:] != every[:-1])).astype(np.uint32)
+        values, counts = every[begin], np.diff(begin, append=np.uint32(len(every)))
+        del every, begin
         blocks, begin = np.unique((values >> np.uint64(49)).astype(np.int32), return_index=True)
         spans = list(zip(begin, [*begin[1:], len(values)], strict=True))
         columns = [pa.array([part[i:j].tobytes() for i, j in spans], pa.binary()) for part in (values, counts)]
@@ -60,7 +65,7 @@ def frequent_shingles(docs: DataFrame, width: int, least: int = 100, most: int =
                 size += sum(map(len, new))
                 if size >= _COUNTED:
                     yield block(sets)
-                    sets, size = [], 0
+                    size = 0
         if size:
             yield block(sets)
 
